@@ -54,15 +54,13 @@ def merge_metrics(frames: Sequence[DataFrame], on: Sequence[str], roster: DataFr
     """
     on = list(on)
     cols: list[str] = []
-    for f in frames:
+    sources = ([roster] if roster is not None else []) + list(frames)
+    for f in sources:
         for c in f.columns:
             if c not in on and c not in cols:
                 cols.append(c)
     parts = [f.withColumn("_in_roster", F.lit(0)) for f in frames]
     if roster is not None:
-        for c in roster.columns:
-            if c not in on and c not in cols:
-                cols.insert(0, c)
         parts.append(roster.withColumn("_in_roster", F.lit(1)))
     stacked = parts[0]
     for p in parts[1:]:
@@ -72,7 +70,7 @@ def merge_metrics(frames: Sequence[DataFrame], on: Sequence[str], roster: DataFr
     )
     if roster is not None:
         merged = merged.filter(F.col("_in_roster") == 1)
-    return merged.drop("_in_roster")
+    return merged.select(*on, *cols)
 
 
 def merge_metrics_by_joins(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:

@@ -142,7 +142,7 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
         F.get(F.split("file_name", "_"), 2).try_cast("int").alias("year_start"),
         F.coalesce("_fcode", "_carry_code").alias("district_code"),
         F.coalesce("_fname", "_carry_name").alias("district_name"),
-        tidy_text(F.get(cells, 3)).alias("school_code"),
+        F.when(tidy_text(F.get(cells, 3)) != "", tidy_text(F.get(cells, 3))).alias("school_code"),
         tidy_text(F.get(cells, 2)).alias("school_name"),
         F.transform(header_tail, lambda h: tidy_text(h)).alias("categories"),
         F.transform(values, lambda v: parse_count(v)).alias("counts"),

@@ -1,0 +1,100 @@
+"""Spreadsheet workbooks (``.xlsx``) read as positional string columns.
+
+Many workbooks are read as one Spark job: ``binaryFile`` lists and loads the
+files, and ``mapInPandas`` decodes each one on an executor with the standard
+library (an ``.xlsx`` file is a zip of XML parts).  Each file must fit in
+one task's memory; the number of files is what scales.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from civicframe.sources._ship import ship_modules
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+
+
+def column_index(letters: str) -> int:
+    """0-based index of a spreadsheet column name (A is 0, Z is 25, AA is 26)."""
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - ord("A") + 1)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def read_sheet(data: bytes, sheet: int = 0) -> list[tuple[int, list[str | None]]]:
+    """Rows of one sheet as ``(row_number, cells)``; cell values as text."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        names = set(z.namelist())
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in names:
+            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in root.findall("m:si", _NS)]
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        sheets = wb.findall("m:sheets/m:sheet", _NS)
+        rid = sheets[sheet].get(f"{{{_NS['r']}}}id")
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.findall("rel:Relationship", _NS) if r.get("Id") == rid)
+        target = target.lstrip("/")
+        path = target if target.startswith("xl/") else f"xl/{target}"
+        ws = ET.fromstring(z.read(path))
+    rows = []
+    for row in ws.iter(f"{{{_NS['m']}}}row"):
+        number = int(row.get("r"))
+        cells: dict[int, str | None] = {}
+        for c in row.findall("m:c", _NS):
+            m = _REF.match(c.get("r", ""))
+            idx = column_index(m.group(1)) if m else len(cells)
+            kind = c.get("t")
+            v = c.find("m:v", _NS)
+            if kind == "s" and v is not None:
+                value = shared[int(v.text)]
+            elif kind == "inlineStr":
+                value = _text(c)
+            else:
+                value = v.text if v is not None else None
+            cells[idx] = value
+        width = max(cells) + 1 if cells else 0
+        rows.append((number, [cells.get(i) for i in range(width)]))
+    return rows
+
+
+def scan_workbooks(spark: SparkSession, paths, width: int, sheet: int = 0,
+                   glob: str = "*.xlsx") -> DataFrame:
+    """Read one sheet of every workbook under ``paths`` as ``_file, _row, c1..c<width>``."""
+    names = [f"c{i + 1}" for i in range(width)]
+    schema = T.StructType(
+        [T.StructField("_file", T.StringType()), T.StructField("_row", T.LongType())]
+        + [T.StructField(n, T.StringType()) for n in names]
+    )
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for path, content in zip(batch["path"], batch["content"]):
+                for number, cells in read_sheet(bytes(content), sheet):
+                    cells = (cells + [None] * width)[:width]
+                    out.append([path, number, *cells])
+            yield pd.DataFrame(out, columns=["_file", "_row", *names])
+
+    ship_modules("civicframe.sources.workbooks")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths)
+    return files.select("path", "content").mapInPandas(decode, schema)
