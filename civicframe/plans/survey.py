@@ -88,6 +88,15 @@ def item_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if ITEM_PATTERN.match(c)]
 
 
+# A missing item reads after every code when item values are compared as text.
+MISSING_TEXT = "~"
+
+
+def item_text(items: list[str]) -> Column:
+    """Item values as text in column order, the last tie-breaker between rows."""
+    return F.array(*[F.coalesce(F.col(c).cast("string"), F.lit(MISSING_TEXT)) for c in items])
+
+
 def current_responses(responses: DataFrame) -> DataFrame:
     """One current row per respondent, skipped answers (-99) as null.
 
@@ -96,7 +105,7 @@ def current_responses(responses: DataFrame) -> DataFrame:
     Exact repeats cannot change a maximum, so they count once.
     """
     items = item_columns(responses)
-    text = F.array(*[F.col(c).cast("string") for c in items])
+    text = item_text(items)
     best = F.max(
         F.struct(
             F.col("submitted_at").alias("s"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from civicframe.plans.survey import SKIPPED, item_columns
+from civicframe.plans.survey import SKIPPED, item_columns, item_text
 from civicframe.sources.tables import work_dir
 from civicframe.streaming import versioned
 
@@ -53,7 +53,7 @@ def best_rows(rows: DataFrame) -> DataFrame:
     key = F.struct(
         F.col("submitted_at").alias("s"),
         F.col("received_at").alias("r"),
-        F.array(*[F.col(c).cast("string") for c in items]).alias("t"),
+        item_text(items).alias("t"),
         F.col("district_code").alias("district_code"),
         F.col("state").alias("state"),
         *[F.col(c).alias(c) for c in items],
