@@ -59,6 +59,11 @@ class Codebook:
     def __init__(self, items: list[Item]):
         self.items = sorted(items, key=lambda i: (i.position, i.item))
 
+    @classmethod
+    def from_entries(cls, entries) -> Codebook:
+        """Literal codebook: ``(item, label, block, domain)`` tuples in questionnaire order."""
+        return cls([Item(item, label, block, domain, pos) for pos, (item, label, block, domain) in enumerate(entries, 1)])
+
     @classmethod
     def from_frame(cls, df: DataFrame) -> Codebook:
         rows = df.select("item", "label", "block", "domain", "position").collect()
