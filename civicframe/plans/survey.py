@@ -241,30 +241,62 @@ def goals_by_urbanicity_frame(cur: DataFrame, book: Codebook, districts: DataFra
     return _goal_rates_by(with_u, book, "urbanicity").select("item", "urbanicity", "respondents", "n", "share")
 
 
+def choice_masks(cur: DataFrame, book: Codebook) -> DataFrame:
+    """Respondents per exact set of chosen goals, the set written as a bit mask
+    (bit i for the i-th goal in questionnaire order).
+
+    There are at most 2^k masks for k goals, so the partial aggregate leaves a
+    handful of rows per task whatever the number of respondents; every
+    pair and combination table is computed from this small table.  ``respondents``
+    on each row is the total over all masks.
+    """
+    mask = None
+    for i, g in enumerate(book.block(GOALS_BLOCK)):
+        bit = F.when(F.col(g.item) == 1, F.lit(1 << i)).otherwise(F.lit(0))
+        mask = bit if mask is None else mask + bit
+    counts = cur.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("respondents", F.sum("n").over(Window.partitionBy()))
+
+
+def _has_bit(i: int) -> Column:
+    return F.shiftright(F.col("mask"), i).bitwiseAND(1) == 1
+
+
+def _chosen_positions(k: int) -> Column:
+    return F.filter(
+        F.sequence(F.lit(0), F.lit(k - 1)),
+        lambda i: F.col("mask").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0,
+    )
+
+
 def _pair_counts(cur: DataFrame, book: Codebook) -> DataFrame:
-    """Respondents choosing both options of every ordered pair, in one pass:
-    k(k+1)/2 conditional sums, mirrored into k*k rows."""
+    """Respondents choosing both options of every ordered pair (k*k rows),
+    with each option's total and all respondents, from the choice masks."""
     goals = book.block(GOALS_BLOCK)
-    aggs = [F.count(F.lit(1)).alias("_respondents")]
-    names = {}
-    for i, a in enumerate(goals):
-        for b in goals[i:]:
-            name = f"_p_{a.item}_{b.item}"
-            names[(a.item, b.item)] = names[(b.item, a.item)] = name
-            aggs.append(_count_where((F.col(a.item) == 1) & (F.col(b.item) == 1)).alias(name))
-    agg = cur.agg(*aggs)
-    structs = []
-    for a in goals:
-        for b in goals:
-            structs.append(F.struct(
-                F.lit(a.item).alias("item_a"), F.lit(b.item).alias("item_b"),
-                F.lit(a.label).alias("label_a"), F.lit(b.label).alias("label_b"),
-                F.lit(a.position).alias("pos_a"), F.lit(b.position).alias("pos_b"),
-                F.coalesce(F.col(names[(a.item, b.item)]), F.lit(0)).cast("long").alias("n"),
-                F.coalesce(F.col(names[(a.item, a.item)]), F.lit(0)).cast("long").alias("n_a"),
-                F.col("_respondents").cast("long").alias("respondents"),
-            ))
-    return _rows(agg, structs)
+    k = len(goals)
+    masks = choice_masks(cur, book)
+    chosen = _chosen_positions(k)
+    pairs = (
+        masks.select("n", "respondents", F.explode(chosen).alias("a"), chosen.alias("_c"))
+        .select("n", "respondents", "a", F.explode("_c").alias("b"))
+        .groupBy("a", "b")
+        .agg(F.sum("n").alias("n"))
+    )
+    grid = cur.sparkSession.createDataFrame(
+        [(i, j, a.item, b.item, a.label, b.label) for i, a in enumerate(goals) for j, b in enumerate(goals)],
+        "a int, b int, item_a string, item_b string, label_a string, label_b string",
+    )
+    full = F.broadcast(grid).join(pairs, on=["a", "b"], how="left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    # One extra row carries the number of respondents; the windows below run
+    # over the k*k aggregated rows only.
+    total = masks.agg(F.max("respondents").alias("respondents")).withColumn("a", F.lit(-1))
+    rows = full.unionByName(total, allowMissingColumns=True)
+    rows = rows.withColumn("respondents", F.max("respondents").over(Window.partitionBy())).filter(F.col("a") >= 0)
+    diag = F.max(F.when(F.col("a") == F.col("b"), F.col("n"))).over(Window.partitionBy("a"))
+    return rows.withColumn("n_a", diag).select(
+        "item_a", "item_b", "label_a", "label_b", "a", "b", "n", "n_a",
+        F.coalesce("respondents", F.lit(0)).cast("long").alias("respondents"),
+    )
 
 
 def goal_cooccurrence_frame(cur: DataFrame, book: Codebook) -> DataFrame:
@@ -283,26 +315,16 @@ def goal_conditional_frame(cur: DataFrame, book: Codebook) -> DataFrame:
 
 
 def goal_combinations_frame(cur: DataFrame, book: Codebook) -> DataFrame:
-    """Each exact set of chosen goals, labels joined by `` + `` in questionnaire
-    order.  Respondents who chose none have no row but stay in the base."""
+    """Each exact set of goals chosen together, labels joined by `` + `` in
+    questionnaire order.  Respondents who chose none have no row but stay in
+    the base."""
     goals = book.block(GOALS_BLOCK)
-    combo = F.concat_ws(" + ", *[F.when(F.col(g.item) == 1, F.lit(g.label)) for g in goals])
-    n_goals = None
-    for g in goals:
-        v = F.coalesce((F.col(g.item) == 1).cast("int"), F.lit(0))
-        n_goals = v if n_goals is None else n_goals + v
-    per = cur.select(combo.alias("combination"), n_goals.alias("n_goals"))
-    counted = per.groupBy("combination", "n_goals").agg(F.count(F.lit(1)).alias("n"))
-    # The base is every current respondent: one extra aggregate row, no
-    # second pass over the responses.
-    total = F.sum("n").over(Window.partitionBy())
-    return (
-        counted.withColumn("_base", total)
-        .filter(F.col("n_goals") > 0)
-        .select(
-            "combination", F.col("n_goals").cast("int").alias("n_goals"),
-            F.col("n").cast("long").alias("n"), ratio(F.col("n"), F.col("_base"), 3).alias("share"),
-        )
+    masks = choice_masks(cur, book)
+    combo = F.concat_ws(" + ", *[F.when(_has_bit(i), F.lit(g.label)) for i, g in enumerate(goals)])
+    n_goals = F.size(_chosen_positions(len(goals)))
+    return masks.filter(F.col("mask") != 0).select(
+        combo.alias("combination"), n_goals.cast("int").alias("n_goals"),
+        F.col("n").cast("long").alias("n"), ratio(F.col("n"), F.col("respondents"), 3).alias("share"),
     )
 
 
@@ -620,23 +642,22 @@ LIKERT_TABLES = {
 
 def write_report(spark: SparkSession, responses: DataFrame, book: Codebook, tables: dict, out: str) -> DataFrame:
     """Write every table of a report section from one materialised copy of the
-    current responses; return ``(table, n_rows, path)`` read back from the output."""
+    current responses; return ``(table, n_rows, path)`` read back from the output
+    in a single job."""
     cur_path = f"{out}/_current_responses"
     current_responses(responses).write.mode("overwrite").parquet(cur_path)
     cur = spark.read.parquet(cur_path)
-    parts = []
+    paths = {}
     for name, build in tables.items():
-        path = f"{out}/{name}"
-        sink_csv(build(cur, book), path, single_file=True)
-        parts.append(
-            spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("table"), "n_rows", F.lit(path).alias("path")
-            )
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        paths[name] = f"{out}/{name}"
+        sink_csv(build(cur, book), paths[name], single_file=True)
+    written = spark.read.option("header", True).csv(list(paths.values()))
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+    counts = written.select(folder.alias("table")).groupBy("table").agg(F.count(F.lit(1)).alias("n_rows"))
+    index = spark.createDataFrame(list(paths.items()), "table string, path string")
+    return index.join(counts, on="table", how="left").select(
+        "table", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"), "path"
+    )
 
 
 def goals_report(spark: SparkSession, root: str) -> DataFrame:
