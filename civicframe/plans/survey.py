@@ -1,8 +1,9 @@
 """Superintendent survey: current responses, goal (multi-select) and Likert tables.
 
 Responses are reduced to one current row per respondent with a keyed
-``max(struct(...))``: a hash aggregate whose partial step collapses repeats
-map-side, so a respondent with many resubmissions never lands in one sort.
+``max(struct(...))``: the partial step of the aggregate collapses a
+respondent's resubmissions map-side, so only one row per respondent and task
+is shuffled.
 The tabulations are then single passes of conditional aggregates over the
 current rows; only the small aggregated result is reshaped into report
 tables.  The codebook (``survey_items``) is a fixed dimension of a few dozen
