@@ -410,8 +410,20 @@ def directory_reconcile_frame(data_lines: DataFrame, schools: DataFrame, year_st
 # Jobs over a folder of tables.
 
 
-def _data_lines(spark: SparkSession, root: str) -> DataFrame:
-    return report_data_lines(read_table(spark, root, "report_lines"))
+def report_lines_of(lines: DataFrame, kind: str | None = None) -> DataFrame:
+    """Report lines, optionally of one report kind only.
+
+    The kind is the file name's first ``_`` piece, so the filter is a name
+    prefix that reaches the Parquet scan (row groups of other kinds are
+    skipped) and whole files are kept or dropped together.
+    """
+    if kind is None:
+        return lines
+    return lines.filter(F.col("file_name").startswith(f"{kind}_"))
+
+
+def _data_lines(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
+    return report_data_lines(report_lines_of(read_table(spark, root, "report_lines"), kind))
 
 
 def report_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -443,23 +455,23 @@ def impute_suppressed_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def district_race_shares(spark: SparkSession, root: str) -> DataFrame:
-    return district_race_shares_frame(_data_lines(spark, root))
+    return district_race_shares_frame(_data_lines(spark, root, "race"))
 
 
 def district_lunch_rate(spark: SparkSession, root: str) -> DataFrame:
-    return district_lunch_rate_frame(_data_lines(spark, root))
+    return district_lunch_rate_frame(_data_lines(spark, root, "lunch"))
 
 
 def district_el_rate(spark: SparkSession, root: str) -> DataFrame:
-    return district_el_rate_frame(_data_lines(spark, root))
+    return district_el_rate_frame(_data_lines(spark, root, "learners"))
 
 
 def grades_served(spark: SparkSession, root: str) -> DataFrame:
-    return grades_served_frame(_data_lines(spark, root))
+    return grades_served_frame(_data_lines(spark, root, "grades"))
 
 
 def district_grade_counts(spark: SparkSession, root: str) -> DataFrame:
-    return district_grade_counts_frame(_data_lines(spark, root))
+    return district_grade_counts_frame(_data_lines(spark, root, "grades"))
 
 
 def report_roster_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -467,7 +479,7 @@ def report_roster_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_directory_reconcile(spark: SparkSession, root: str, year_start: int = 2023) -> DataFrame:
-    return directory_reconcile_frame(_data_lines(spark, root), read_table(spark, root, "schools"), year_start)
+    return directory_reconcile_frame(_data_lines(spark, root, "race"), read_table(spark, root, "schools"), year_start)
 
 
 def parent_race_shares_frame(data_lines: DataFrame, districts: DataFrame) -> DataFrame:
@@ -485,4 +497,4 @@ def parent_race_shares_frame(data_lines: DataFrame, districts: DataFrame) -> Dat
 
 
 def parent_race_shares(spark: SparkSession, root: str) -> DataFrame:
-    return parent_race_shares_frame(_data_lines(spark, root), read_table(spark, root, "districts"))
+    return parent_race_shares_frame(_data_lines(spark, root, "race"), read_table(spark, root, "districts"))
