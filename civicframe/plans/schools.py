@@ -191,6 +191,40 @@ def enrollment_describe_by_state_frame(districts: DataFrame, schools: DataFrame)
     )
 
 
+def district_school_metrics(districts: DataFrame, schools: DataFrame, grade_spans: DataFrame) -> DataFrame:
+    """All directory-based district metrics in one aggregation over the schools.
+
+    The same values as ``school_count``, ``high_school_count``,
+    ``district_grade_span``, ``enrollment_change``, ``el_rollup_with_missing``
+    and ``turnaround_share``, from one scan of the directory and one shuffle
+    of per-district partial aggregates, joined to the roster once.
+    """
+    s = _schools_with_span(schools, grade_spans)
+    el = F.when(F.col("el_enrollment") >= 0, F.col("el_enrollment"))
+    flagged = F.coalesce(F.trim(F.col("support_type")) != "", F.lit(False))
+    per = s.groupBy("district_code").agg(
+        F.count_distinct("school_id").alias("_n"),
+        F.count_distinct(F.when(F.col("span_high"), F.col("school_id"))).alias("_high"),
+        F.count_distinct(F.when(flagged, F.col("school_id"))).alias("_flagged"),
+        F.sum("enrollment").alias("_enrollment"),
+        strict_sum(parse_count(F.col("enrollment_prior"))).alias("_prior"),
+        F.min("span_min").alias("_lo"),
+        F.max("span_max").alias("_hi"),
+        F.coalesce(F.sum(el), F.lit(0)).alias("_el"),
+    )
+    j = _roster(districts).join(per, on="district_code", how="left")
+    return j.select(
+        "district_code",
+        F.coalesce("_n", F.lit(0)).cast("long").alias("n_schools"),
+        F.coalesce("_high", F.lit(0)).cast("long").alias("n_high_schools"),
+        grade_band(F.col("_lo"), F.col("_hi")).alias("grades_served"),
+        F.col("_enrollment").cast("long").alias("enrollment"),
+        relative_change(F.col("_enrollment"), F.col("_prior")).alias("change"),
+        ratio(F.col("_el"), F.col("_enrollment"), 2).alias("pct_el"),
+        F.when(F.col("_n").isNotNull(), ratio(F.col("_flagged"), F.col("_n"), 2)).alias("turnaround_share"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables.
 
