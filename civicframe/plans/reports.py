@@ -30,6 +30,10 @@ from civicframe.sources.tables import read_table, work_dir
 # Lines per fill-down bucket: a file larger than this is spread over several
 # tasks, with the district carried across bucket edges (see fill_down).
 DEFAULT_BUCKET_LINES = 1 << 17
+# Salts for joining lines to their file's header: the (small) header table is
+# copied once per salt, so the lines of one huge file spread over that many
+# tasks even when the header table is too large to broadcast.
+HEADER_SALTS = 32
 
 # Race report categories and the share columns built from them.
 RACE_SHARES = [
@@ -77,7 +81,8 @@ def report_headers_frame(lines: DataFrame) -> DataFrame:
     )
 
 
-def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES,
+                      header_salts: int = HEADER_SALTS) -> DataFrame:
     """Kept data lines of every report file, district filled down.
 
     A data line follows its file's header, has as many cells as the header, a
@@ -92,11 +97,15 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
     across bucket edges through a small per-bucket summary.
     """
     lines = lines.select("file_name", "line_no", "cells")
-    headers = report_headers_frame(lines)
+    headers = report_headers_frame(lines).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(header_salts - 1)))
+    )
     cells = F.col("cells")
     first = _first_cell_key(cells)
+    salted = lines.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(header_salts)).cast("int"))
     data = (
-        lines.join(headers, on="file_name", how="inner")
+        salted.join(headers, on=["file_name", "_salt"], how="inner")
+        .drop("_salt")
         .filter(
             (F.col("line_no") > F.col("header_line"))
             & (F.size(cells) == F.size("header"))
