@@ -387,8 +387,7 @@ def _item_stats(cur: DataFrame, book: Codebook) -> DataFrame:
     )
 
 
-def likert_item_counts_frame(cur: DataFrame, book: Codebook) -> DataFrame:
-    stats = _item_stats(cur, book)
+def item_counts_from_stats(stats: DataFrame) -> DataFrame:
     items = stats.select(F.lit("item").alias("level"), F.col("item").alias("scope"), "block", F.col("base").alias("n"))
     blocks = stats.groupBy("block").agg(F.max("base").alias("n")).select(
         F.lit("block").alias("level"), F.col("block").alias("scope"), "block", "n"
@@ -396,8 +395,7 @@ def likert_item_counts_frame(cur: DataFrame, book: Codebook) -> DataFrame:
     return items.unionByName(blocks)
 
 
-def likert_frequency_frame(cur: DataFrame, book: Codebook) -> DataFrame:
-    stats = _item_stats(cur, book)
+def frequency_from_stats(stats: DataFrame) -> DataFrame:
     levels = F.array(*[F.struct(F.lit(code).alias("code"), F.lit(lbl).alias("level_label")) for code, lbl in LEVEL_LABELS])
     per = stats.select("item", "label", "position", "by_code", "base", F.posexplode(levels).alias("_pos", "_lvl"))
     n = F.element_at(F.col("by_code"), F.col("_pos") + 1)
@@ -408,18 +406,17 @@ def likert_frequency_frame(cur: DataFrame, book: Codebook) -> DataFrame:
     )
 
 
-def likert_mean_frame(cur: DataFrame, book: Codebook) -> DataFrame:
-    stats = _item_stats(cur, book)
+def means_from_stats(stats: DataFrame) -> DataFrame:
     return stats.select(
         "item", "block", "domain", "label", F.col("position").cast("int").alias("position"),
         F.col("n4").alias("n"), ratio(F.col("s4"), F.col("n4"), 2).alias("mean"),
     )
 
 
-def likert_ranking_frame(cur: DataFrame, book: Codebook) -> DataFrame:
+def ranking_from_stats(stats: DataFrame) -> DataFrame:
     """Rank 1 is the highest mean (the most hindering item); ties follow
     questionnaire order.  The windows run over one row per item."""
-    means = likert_mean_frame(cur, book)
+    means = means_from_stats(stats)
     ranked = rank_by(means, "mean", "position", name="rank_overall")
     ranked = rank_by(ranked, "mean", "position", by=["block"], name="rank_in_block")
     return ranked.select(
@@ -429,6 +426,22 @@ def likert_ranking_frame(cur: DataFrame, book: Codebook) -> DataFrame:
     )
 
 
+def likert_item_counts_frame(cur: DataFrame, book: Codebook) -> DataFrame:
+    return item_counts_from_stats(_item_stats(cur, book))
+
+
+def likert_frequency_frame(cur: DataFrame, book: Codebook) -> DataFrame:
+    return frequency_from_stats(_item_stats(cur, book))
+
+
+def likert_mean_frame(cur: DataFrame, book: Codebook) -> DataFrame:
+    return means_from_stats(_item_stats(cur, book))
+
+
+def likert_ranking_frame(cur: DataFrame, book: Codebook) -> DataFrame:
+    return ranking_from_stats(_item_stats(cur, book))
+
+
 def _polarity_columns(items: list[Item]) -> tuple[Column, Column, Column]:
     answered = helps = hinders = None
     for i in items:
@@ -440,31 +453,32 @@ def _polarity_columns(items: list[Item]) -> tuple[Column, Column, Column]:
     return answered, helps, hinders
 
 
-def polarity_per_respondent_frame(cur: DataFrame, book: Codebook) -> DataFrame:
-    answered, helps, hinders = _polarity_columns(book.likert())
-    return cur.select(
-        "respondent_id", answered.alias("_answered"), helps.cast("int").alias("helps"), hinders.cast("int").alias("hinders")
-    ).filter(F.col("_answered") > 0).select(
-        "respondent_id", "helps", "hinders", (F.col("helps") + F.col("hinders")).cast("int").alias("total")
-    )
-
-
-def _domain_polarity(cur: DataFrame, book: Codebook, with_overall: bool) -> DataFrame:
-    """Per respondent and scope: answers, helps and hinders, as long rows."""
+def respondent_polarity(cur: DataFrame, book: Codebook) -> DataFrame:
+    """Per respondent and scope (each domain, and all items with ``overall``
+    true): answers, helps (codes 1, 2) and hinders (codes 3, 4), kept only
+    where the respondent answered something in the scope.  A projection of
+    the current responses: no shuffle."""
     items = book.likert()
-    scopes = [(d, [i for i in items if i.domain == d]) for d in book.domains(items)]
-    if with_overall:
-        scopes.append((OVERALL, items))
+    scopes = [(d, False, [i for i in items if i.domain == d]) for d in book.domains(items)]
+    scopes.append((OVERALL, True, items))
     structs = []
-    for name, its in scopes:
+    for name, overall, its in scopes:
         a, h, d = _polarity_columns(its)
-        structs.append(F.struct(F.lit(name).alias("scope"), a.alias("answered"), h.alias("helps"), d.alias("hinders")))
+        structs.append(F.struct(
+            F.lit(name).alias("scope"), F.lit(overall).alias("overall"),
+            a.alias("answered"), h.cast("int").alias("helps"), d.cast("int").alias("hinders"),
+        ))
     return cur.select("respondent_id", F.inline(F.array(*structs))).filter(F.col("answered") > 0)
 
 
-def polarity_by_domain_frame(cur: DataFrame, book: Codebook) -> DataFrame:
-    per = _domain_polarity(cur, book, with_overall=True)
-    agg = per.groupBy("scope").agg(
+def per_respondent_from_polarity(pol: DataFrame) -> DataFrame:
+    return pol.filter(F.col("overall")).select(
+        "respondent_id", "helps", "hinders", (F.col("helps") + F.col("hinders")).cast("int").alias("total")
+    )
+
+
+def by_domain_from_polarity(pol: DataFrame) -> DataFrame:
+    agg = pol.groupBy("scope").agg(
         F.count(F.lit(1)).alias("respondents"), F.sum("helps").alias("_h"), F.sum("hinders").alias("_d")
     )
     return agg.select(
@@ -474,8 +488,8 @@ def polarity_by_domain_frame(cur: DataFrame, book: Codebook) -> DataFrame:
     )
 
 
-def polarity_distribution_frame(cur: DataFrame, book: Codebook) -> DataFrame:
-    per = polarity_per_respondent_frame(cur, book)
+def distribution_from_polarity(pol: DataFrame) -> DataFrame:
+    per = per_respondent_from_polarity(pol)
     agg = per.groupBy("total").agg(
         F.count(F.lit(1)).alias("respondents"), F.sum("helps").alias("_h"), F.sum("hinders").alias("_d")
     )
@@ -486,12 +500,10 @@ def polarity_distribution_frame(cur: DataFrame, book: Codebook) -> DataFrame:
     )
 
 
-def polarity_distribution_by_domain_frame(cur: DataFrame, book: Codebook, include_zeros: bool = False) -> DataFrame:
+def distribution_by_domain_from_polarity(pol: DataFrame, include_zeros: bool = False) -> DataFrame:
     """Per domain and total: each mean leaves out respondents whose count is 0
     (0 when none remain), so helps + hinders may exceed the total."""
-    per = _domain_polarity(cur, book, with_overall=False).withColumn(
-        "total", F.col("helps") + F.col("hinders")
-    ).filter(F.col("total") != 0)
+    per = pol.filter(~F.col("overall")).withColumn("total", F.col("helps") + F.col("hinders")).filter(F.col("total") != 0)
     if include_zeros:
         nh, nd = F.count(F.lit(1)), F.count(F.lit(1))
     else:
@@ -508,6 +520,22 @@ def polarity_distribution_by_domain_frame(cur: DataFrame, book: Codebook, includ
     )
 
 
+def polarity_per_respondent_frame(cur: DataFrame, book: Codebook) -> DataFrame:
+    return per_respondent_from_polarity(respondent_polarity(cur, book))
+
+
+def polarity_by_domain_frame(cur: DataFrame, book: Codebook) -> DataFrame:
+    return by_domain_from_polarity(respondent_polarity(cur, book))
+
+
+def polarity_distribution_frame(cur: DataFrame, book: Codebook) -> DataFrame:
+    return distribution_from_polarity(respondent_polarity(cur, book))
+
+
+def polarity_distribution_by_domain_frame(cur: DataFrame, book: Codebook, include_zeros: bool = False) -> DataFrame:
+    return distribution_by_domain_from_polarity(respondent_polarity(cur, book), include_zeros)
+
+
 def likert_by_district_type_frame(cur: DataFrame, book: Codebook, districts: DataFrame) -> DataFrame:
     d = districts.select("district_code", "org_type", F.lit(True).alias("_known"))
     typed = cur.join(d, on="district_code", how="left").withColumn(
@@ -641,17 +669,42 @@ LIKERT_TABLES = {
 }
 
 
-def write_report(spark: SparkSession, responses: DataFrame, book: Codebook, tables: dict, out: str) -> DataFrame:
+def likert_section(spark: SparkSession, cur: DataFrame, book: Codebook, out: str) -> dict[str, DataFrame]:
+    """All Likert tables, built from two intermediates written once: the
+    per-item statistics and the per-respondent help/hinder counts."""
+    _item_stats(cur, book).write.mode("overwrite").parquet(f"{out}/_item_stats")
+    respondent_polarity(cur, book).write.mode("overwrite").parquet(f"{out}/_polarity")
+    stats = spark.read.parquet(f"{out}/_item_stats")
+    pol = spark.read.parquet(f"{out}/_polarity")
+    return {
+        "likert_block_completion": likert_block_completion_frame(cur, book),
+        "likert_item_counts": item_counts_from_stats(stats),
+        "likert_frequency": frequency_from_stats(stats),
+        "likert_mean": means_from_stats(stats),
+        "likert_ranking": ranking_from_stats(stats),
+        "polarity_per_respondent": per_respondent_from_polarity(pol),
+        "polarity_by_domain": by_domain_from_polarity(pol),
+        "polarity_distribution": distribution_from_polarity(pol),
+        "polarity_distribution_by_domain": distribution_by_domain_from_polarity(pol),
+    }
+
+
+def goals_section(spark: SparkSession, cur: DataFrame, book: Codebook, out: str) -> dict[str, DataFrame]:
+    """All goal tables from the current responses."""
+    return {name: build(cur, book) for name, build in GOAL_TABLES.items()}
+
+
+def write_report(spark: SparkSession, responses: DataFrame, book: Codebook, section, out: str) -> DataFrame:
     """Write every table of a report section from one materialised copy of the
     current responses; return ``(table, n_rows, path)`` read back from the output
-    in a single job."""
+    in a single job.  ``section(spark, cur, book, out)`` gives the tables."""
     cur_path = f"{out}/_current_responses"
     current_responses(responses).write.mode("overwrite").parquet(cur_path)
     cur = spark.read.parquet(cur_path)
     paths = {}
-    for name, build in tables.items():
+    for name, table in section(spark, cur, book, out).items():
         paths[name] = f"{out}/{name}"
-        sink_csv(build(cur, book), paths[name], single_file=True)
+        sink_csv(table, paths[name], single_file=True)
     written = spark.read.option("header", True).csv(list(paths.values()))
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     counts = written.select(folder.alias("table")).groupBy("table").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -664,10 +717,10 @@ def write_report(spark: SparkSession, responses: DataFrame, book: Codebook, tabl
 def goals_report(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "goals_report")
     book = Codebook.from_frame(read_table(spark, root, "survey_items"))
-    return write_report(spark, read_table(spark, root, "survey_responses"), book, GOAL_TABLES, out)
+    return write_report(spark, read_table(spark, root, "survey_responses"), book, goals_section, out)
 
 
 def likert_report(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "likert_report")
     book = Codebook.from_frame(read_table(spark, root, "survey_items"))
-    return write_report(spark, read_table(spark, root, "survey_responses"), book, LIKERT_TABLES, out)
+    return write_report(spark, read_table(spark, root, "survey_responses"), book, likert_section, out)
