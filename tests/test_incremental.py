@@ -51,3 +51,19 @@ def test_survey_intake_stream_equals_batch_and_survives_restart(spark, root_smal
     assert rows(first, 6) == rows(batch, 6)
     assert rows(again, 6) == rows(batch, 6)
     assert len(os.listdir(f"{table}/_commits")) >= 2
+
+
+def test_history_stream_over_landing_files_equals_one_load(spark, root_small, tmp_folder):
+    lines = read_table(spark, root_small, "report_lines")
+    kind = F.substring_index("file_name", "_", 1)
+    landing = f"{tmp_folder}/landing"
+    for k in sorted(r[0] for r in lines.select(kind).distinct().collect()):
+        lines.filter(kind == k).write.mode("overwrite").parquet(f"{landing}/kind={k}")
+    one_go = f"{tmp_folder}/one"
+    report_history.load_reports(spark, lines, one_go)
+    q = report_history.start_history_stream(spark, f"{landing}/*", f"{tmp_folder}/streamed", f"{tmp_folder}/ckpt",
+                                            max_files_per_trigger=1)
+    q.awaitTermination()
+    a = report_history.read_history(spark, one_go).toPandas()
+    b = report_history.read_history(spark, f"{tmp_folder}/streamed").toPandas()
+    assert rows(a, 6) == rows(b, 6)
