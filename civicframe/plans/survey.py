@@ -242,44 +242,34 @@ def goals_by_urbanicity_frame(cur: DataFrame, book: Codebook, districts: DataFra
     return _goal_rates_by(with_u, book, "urbanicity").select("item", "urbanicity", "respondents", "n", "share")
 
 
-def choice_masks(cur: DataFrame, book: Codebook) -> DataFrame:
-    """Respondents per exact set of chosen goals, the set written as a bit mask
-    (bit i for the i-th goal in questionnaire order).
-
-    There are at most 2^k masks for k goals, so the partial aggregate leaves a
-    handful of rows per task whatever the number of respondents; every
-    pair and combination table is computed from this small table.  ``respondents``
-    on each row is the total over all masks.
-    """
-    mask = None
-    for i, g in enumerate(book.block(GOALS_BLOCK)):
-        bit = F.when(F.col(g.item) == 1, F.lit(1 << i)).otherwise(F.lit(0))
-        mask = bit if mask is None else mask + bit
-    counts = cur.groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("respondents", F.sum("n").over(Window.partitionBy()))
-
+def respondent_total(cur: DataFrame) -> Column:
+    """Number of current respondents, as a scalar subquery: computed once by
+    a partial count and used as a value, with no join or window."""
+    return cur.select(F.count(F.lit(1))).scalar()
 
-def _has_bit(i: int) -> Column:
-    return F.shiftright(F.col("mask"), i).bitwiseAND(1) == 1
 
+def choice_sets(cur: DataFrame, book: Codebook) -> DataFrame:
+    """Respondents per exact set of chosen goals; ``chosen`` holds the
+    0-based questionnaire positions of the goals, ascending.
 
-def _chosen_positions(k: int) -> Column:
-    return F.filter(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.col("mask").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0,
-    )
+    A hash aggregate keyed by the set: its partial step leaves at most one row
+    per distinct set and task, so a few hundred rows move for nine goals
+    however many respondents there are; every pair and combination table is
+    computed from this small table.
+    """
+    positions = F.array(*[F.when(F.col(g.item) == 1, F.lit(i)) for i, g in enumerate(book.block(GOALS_BLOCK))])
+    chosen = F.filter(positions, lambda p: p.isNotNull())
+    return cur.groupBy(chosen.alias("chosen")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def _pair_counts(cur: DataFrame, book: Codebook) -> DataFrame:
     """Respondents choosing both options of every ordered pair (k*k rows),
-    with each option's total and all respondents, from the choice masks."""
+    with each option's total and all respondents, from the choice sets."""
     goals = book.block(GOALS_BLOCK)
-    k = len(goals)
-    masks = choice_masks(cur, book)
-    chosen = _chosen_positions(k)
+    sets = choice_sets(cur, book)
     pairs = (
-        masks.select("n", "respondents", F.explode(chosen).alias("a"), chosen.alias("_c"))
-        .select("n", "respondents", "a", F.explode("_c").alias("b"))
+        sets.select("n", "chosen", F.explode("chosen").alias("a"))
+        .select("n", "a", F.explode("chosen").alias("b"))
         .groupBy("a", "b")
         .agg(F.sum("n").alias("n"))
     )
@@ -288,15 +278,11 @@ def _pair_counts(cur: DataFrame, book: Codebook) -> DataFrame:
         "a int, b int, item_a string, item_b string, label_a string, label_b string",
     )
     full = F.broadcast(grid).join(pairs, on=["a", "b"], how="left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
-    # One extra row carries the number of respondents; the windows below run
-    # over the k*k aggregated rows only.
-    total = masks.agg(F.max("respondents").alias("respondents")).withColumn("a", F.lit(-1))
-    rows = full.unionByName(total, allowMissingColumns=True)
-    rows = rows.withColumn("respondents", F.max("respondents").over(Window.partitionBy())).filter(F.col("a") >= 0)
+    # The grid has one row per pair of codebook goals: the window is over that.
     diag = F.max(F.when(F.col("a") == F.col("b"), F.col("n"))).over(Window.partitionBy("a"))
-    return rows.withColumn("n_a", diag).select(
-        "item_a", "item_b", "label_a", "label_b", "a", "b", "n", "n_a",
-        F.coalesce("respondents", F.lit(0)).cast("long").alias("respondents"),
+    return full.select(
+        "item_a", "item_b", "label_a", "label_b", "a", "b", "n", diag.alias("n_a"),
+        respondent_total(cur).cast("long").alias("respondents"),
     )
 
 
@@ -319,13 +305,12 @@ def goal_combinations_frame(cur: DataFrame, book: Codebook) -> DataFrame:
     """Each exact set of goals chosen together, labels joined by `` + `` in
     questionnaire order.  Respondents who chose none have no row but stay in
     the base."""
-    goals = book.block(GOALS_BLOCK)
-    masks = choice_masks(cur, book)
-    combo = F.concat_ws(" + ", *[F.when(_has_bit(i), F.lit(g.label)) for i, g in enumerate(goals)])
-    n_goals = F.size(_chosen_positions(len(goals)))
-    return masks.filter(F.col("mask") != 0).select(
-        combo.alias("combination"), n_goals.cast("int").alias("n_goals"),
-        F.col("n").cast("long").alias("n"), ratio(F.col("n"), F.col("respondents"), 3).alias("share"),
+    labels = F.array(*[F.lit(g.label) for g in book.block(GOALS_BLOCK)])
+    sets = choice_sets(cur, book).filter(F.size("chosen") > 0)
+    combo = F.array_join(F.transform("chosen", lambda p: F.element_at(labels, p + 1)), " + ")
+    return sets.select(
+        combo.alias("combination"), F.size("chosen").cast("int").alias("n_goals"),
+        F.col("n").cast("long").alias("n"), ratio(F.col("n"), respondent_total(cur), 3).alias("share"),
     )
 
 
