@@ -29,9 +29,14 @@ def parse_number(c, strip: str = r"[,%$]", pattern: str = NUMBER_PATTERN) -> Col
     return F.when(s.rlike(pattern), s.try_cast("double"))
 
 
-def parse_count(c, strip: str = r",") -> Column:
-    """Parse a whole count such as ``'1,346'`` to long; suppression marks give null."""
-    s = F.trim(F.regexp_replace(as_col(c), strip, ""))
+def parse_count(c, separator: str = ",") -> Column:
+    """Parse a whole count such as ``'1,346'`` to long; suppression marks give null.
+
+    ``separator`` is removed as literal text, not as a pattern: counts are
+    parsed for every cell of every report line, and a plain replace costs
+    about half of a regular-expression replace there.
+    """
+    s = F.trim(F.replace(as_col(c), F.lit(separator), F.lit("")))
     return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("long"))
 
 

@@ -97,8 +97,14 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
     across bucket edges through a small per-bucket summary.
     """
     lines = lines.select("file_name", "line_no", "cells")
-    headers = report_headers_frame(lines).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(header_salts - 1)))
+    # Header facts are worked out once per file, not once per data line: the
+    # line count a data line must have and its tidied count-column names.
+    headers = report_headers_frame(lines).select(
+        "file_name",
+        "header_line",
+        F.size("header").alias("_width"),
+        F.transform(F.slice("header", 5, F.size("header") - 4), lambda h: tidy_text(h)).alias("categories"),
+        F.explode(F.sequence(F.lit(0), F.lit(header_salts - 1))).alias("_salt"),
     )
     cells = F.col("cells")
     first = _first_cell_key(cells)
@@ -108,7 +114,7 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
         .drop("_salt")
         .filter(
             (F.col("line_no") > F.col("header_line"))
-            & (F.size(cells) == F.size("header"))
+            & (F.size(cells) == F.col("_width"))
             & (F.coalesce(tidy_text(F.get(cells, 2)), F.lit("")) != "")
             & (first != "district")
             & ~first.startswith("state total")
@@ -142,7 +148,6 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
     joined = windowed.join(carry, on=["file_name", "_bucket"], how="left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry_prev"))
     kept = joined.filter(prev.isNull() | (cells != prev))
-    header_tail = F.slice("header", 5, F.size("header") - 4)
     values = F.slice(cells, 5, F.size(cells) - 4)
     return kept.select(
         "file_name",
@@ -153,7 +158,7 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
         F.coalesce("_fname", "_carry_name").alias("district_name"),
         F.when(tidy_text(F.get(cells, 3)) != "", tidy_text(F.get(cells, 3))).alias("school_code"),
         tidy_text(F.get(cells, 2)).alias("school_name"),
-        F.transform(header_tail, lambda h: tidy_text(h)).alias("categories"),
+        "categories",
         F.transform(values, lambda v: parse_count(v)).alias("counts"),
         F.transform(values, lambda v: F.coalesce(F.trim(v) == "*", F.lit(False))).alias("suppressed"),
         F.transform(values, lambda v: F.coalesce(F.trim(v), F.lit("")) == "").alias("blank"),
@@ -189,17 +194,30 @@ def report_ingest_frame(data_lines: DataFrame) -> DataFrame:
     )
 
 
-def line_balance(data_lines: DataFrame) -> DataFrame:
-    """Per data line: known sum of the parts, suppressed and missing parts, total."""
+def _with_parts(data_lines: DataFrame) -> DataFrame:
+    """Stage a line's part cells (every count column but Total) and its total.
+
+    The parts array is its own column so the several sums and counts over it
+    below read it once per line instead of re-zipping and re-filtering the
+    cells for each of them.
+    """
     z = _cells(data_lines)
-    parts = _parts(z)
-    return data_lines.select(
-        "*",
-        F.aggregate(parts, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x["count"], F.lit(0).cast("long"))).alias("known_sum"),
+    return data_lines.select("*", _parts(z).alias("_parts"), _total(z).alias("total"))
+
+
+def _balance_columns() -> list[Column]:
+    parts = F.col("_parts")
+    zero = F.lit(0).cast("long")
+    return [
+        F.aggregate(parts, zero, lambda acc, x: acc + F.coalesce(x["count"], zero)).alias("known_sum"),
         F.size(F.filter(parts, lambda x: x["suppressed"])).cast("int").alias("n_suppressed"),
         F.size(F.filter(parts, lambda x: x["count"].isNull())).cast("int").alias("n_missing"),
-        _total(z).alias("total"),
-    )
+    ]
+
+
+def line_balance(data_lines: DataFrame) -> DataFrame:
+    """Per data line: known sum of the parts, suppressed and missing parts, total."""
+    return _with_parts(data_lines).select("*", *_balance_columns()).drop("_parts")
 
 
 def imputed_parts(data_lines: DataFrame) -> DataFrame:
@@ -209,18 +227,18 @@ def imputed_parts(data_lines: DataFrame) -> DataFrame:
     and unclamped; with a missing total the parts stay null.  Adds ``parts``
     (array of ``category, count, imputed``) and ``total``.
     """
-    bal = line_balance(data_lines)
+    bal = _with_parts(data_lines).select("*", *_balance_columns())
     share = F.col("total").cast("double") - F.col("known_sum").cast("double")
     fill = F.when(F.col("n_missing") > 0, share / F.col("n_missing").cast("double"))
     parts = F.transform(
-        _parts(_cells(data_lines)),
+        F.col("_parts"),
         lambda x: F.struct(
             x["category"].alias("category"),
             F.coalesce(x["count"].cast("double"), fill).alias("count"),
             x["count"].isNull().alias("imputed"),
         ),
     )
-    return bal.withColumn("parts", parts)
+    return bal.withColumn("parts", parts).drop("_parts")
 
 
 def impute_suppressed_counts_frame(data_lines: DataFrame) -> DataFrame:
