@@ -152,8 +152,8 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
     return kept.select(
         "file_name",
         "line_no",
-        F.substring_index("file_name", "_", 1).alias("kind"),
-        F.get(F.split("file_name", "_"), 2).try_cast("int").alias("year_start"),
+        report_kind(F.col("file_name")).alias("kind"),
+        report_year(F.col("file_name")).alias("year_start"),
         F.coalesce("_fcode", "_carry_code").alias("district_code"),
         F.coalesce("_fname", "_carry_name").alias("district_name"),
         F.when(tidy_text(F.get(cells, 3)) != "", tidy_text(F.get(cells, 3))).alias("school_code"),
@@ -165,6 +165,16 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
     )
 
 
+def report_kind(file_name: Column) -> Column:
+    """Report kind: the file name's first ``_`` piece (``race_ct_2021_000001.csv`` is ``race``)."""
+    return F.substring_index(file_name, "_", 1)
+
+
+def report_year(file_name: Column) -> Column:
+    """School year start: the file name's third ``_`` piece, null when not a number."""
+    return F.get(F.split(file_name, "_"), 2).try_cast("int")
+
+
 def _cells(df_lines: DataFrame) -> Column:
     return F.arrays_zip(
         F.col("categories").alias("category"),

@@ -67,3 +67,25 @@ def test_history_stream_over_landing_files_equals_one_load(spark, root_small, tm
     a = report_history.read_history(spark, one_go).toPandas()
     b = report_history.read_history(spark, f"{tmp_folder}/streamed").toPandas()
     assert rows(a, 6) == rows(b, 6)
+
+
+def test_report_history_resent_file_without_data_lines_clears_its_slice(spark, root_small, tmp_folder):
+    lines = read_table(spark, root_small, "report_lines")
+    first_file = lines.select(F.min("file_name")).first()[0]
+    kind, _, year = first_file.split("_")[:3]
+    table = f"{tmp_folder}/history"
+    report_history.load_reports(spark, lines, table)
+    # The same report re-sent with its title line only: it no longer adds any
+    # school, so its slice is recomputed from the other files of that slice.
+    title_only = lines.filter((F.col("file_name") == first_file) & (F.col("line_no") == 1))
+    report_history.load_reports(spark, title_only, table)
+    rest = lines.filter(F.col("file_name") != first_file)
+    expected_root = f"{tmp_folder}/expected"
+    report_history.load_reports(spark, rest, expected_root)
+    got = report_history.read_history(spark, table).filter(
+        (F.col("kind") == kind) & (F.col("year_start") == int(year))
+    ).toPandas()
+    want = report_history.read_history(spark, expected_root).filter(
+        (F.col("kind") == kind) & (F.col("year_start") == int(year))
+    ).toPandas()
+    assert rows(got, 6) == rows(want, 6)
