@@ -654,6 +654,13 @@ LIKERT_TABLES = {
 }
 
 
+# Report tables with a row per respondent grow with the survey; they are
+# written as ordinary multi-part CSV folders.  Every other report table has a
+# size fixed by the questionnaire (items, levels, goal pairs and sets) or by
+# the number of states, and is gathered into one part file for publishing.
+PER_RESPONDENT_TABLES = frozenset({"polarity_per_respondent"})
+
+
 def likert_section(spark: SparkSession, cur: DataFrame, book: Codebook, out: str) -> dict[str, DataFrame]:
     """All Likert tables, built from two intermediates written once: the
     per-item statistics and the per-respondent help/hinder counts."""
@@ -689,7 +696,7 @@ def write_report(spark: SparkSession, responses: DataFrame, book: Codebook, sect
     paths = {}
     for name, table in section(spark, cur, book, out).items():
         paths[name] = f"{out}/{name}"
-        sink_csv(table, paths[name], single_file=True)
+        sink_csv(table, paths[name], single_file=name not in PER_RESPONDENT_TABLES)
     written = spark.read.option("header", True).csv(list(paths.values()))
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     counts = written.select(folder.alias("table")).groupBy("table").agg(F.count(F.lit(1)).alias("n_rows"))
