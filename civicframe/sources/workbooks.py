@@ -87,13 +87,13 @@ def scan_workbooks(spark: SparkSession, paths, width: int, sheet: int = 0,
     )
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One output frame per workbook, so a task holds the decoded rows of
+        # one file at a time, not of every file in its input batch.
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
-                for number, cells in read_sheet(bytes(content), sheet):
-                    cells = (cells + [None] * width)[:width]
-                    out.append([path, number, *cells])
-            yield pd.DataFrame(out, columns=["_file", "_row", *names])
+                out = [[path, number, *(cells + [None] * width)[:width]]
+                       for number, cells in read_sheet(bytes(content), sheet)]
+                yield pd.DataFrame(out, columns=["_file", "_row", *names])
 
     ship_modules("civicframe.sources.workbooks")
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths)
