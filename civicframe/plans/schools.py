@@ -161,9 +161,25 @@ def turnaround_share_frame(schools: DataFrame) -> DataFrame:
 
 
 def parent_turnaround_share_frame(districts: DataFrame, schools: DataFrame) -> DataFrame:
-    moved = schools.join(_parents(districts), on="district_code", how="inner")
+    """Share of a unit's schools under Turnaround status.
+
+    School ids are unique in the directory, so each school belongs to one
+    district and per-district distinct counts add up to the unit's.  Counting
+    per district first means the join to the units moves one row per
+    district, not every school of a large district.
+    """
     flagged = F.coalesce(F.lower(F.trim(F.col("support_type"))) == "turnaround", F.lit(False))
-    return _share_of_schools(moved, "parent_unit", flagged)
+    per = _share_of_schools(schools, "district_code", flagged)
+    moved = per.join(_parents(districts), on="district_code", how="inner")
+    agg = moved.groupBy("parent_unit").agg(
+        F.sum("n_schools").alias("n_schools"), F.sum("n_flagged").alias("n_flagged")
+    )
+    return agg.select(
+        "parent_unit",
+        F.col("n_schools").cast("long").alias("n_schools"),
+        F.col("n_flagged").cast("long").alias("n_flagged"),
+        ratio(F.col("n_flagged"), F.col("n_schools"), 2).alias("share"),
+    )
 
 
 def parent_school_count_frame(districts: DataFrame, schools: DataFrame, grade_spans: DataFrame) -> DataFrame:
