@@ -117,3 +117,23 @@ def test_extract_indicators_and_literal_codebook(spark):
     assert got == {1: 0.5}
     book = Codebook.from_entries([("q1", "One", "goals", None), ("q2", "Two", "q8", "Gov")])
     assert [i.position for i in book.items] == [1, 2] and book.likert()[0].item == "q2"
+
+
+def test_group_values_match_windows_with_null_keys(spark):
+    from pyspark.sql import Window
+
+    from civicframe.operators.windows import with_group_stats
+
+    # Small rows built for the test: a hot group, a null key, repeated rows.
+    rows = [("hot", float(i % 5), i) for i in range(40)] + [
+        (None, 2.0, 100), (None, 6.0, 101), ("x", None, 102), ("x", 4.0, 103), ("x", 4.0, 104),
+    ]
+    df = spark.createDataFrame(rows, "g string, s double, pos int")
+    w = Window.partitionBy("g")
+    want = df.select("pos", F.sum("s").over(w).alias("tot"), F.max("s").over(w).alias("top"))
+    got = with_group_stats(df, ["g"], {"tot": F.sum("s"), "top": F.max("s")}).select("pos", "tot", "top")
+    assert sorted(got.collect()) == sorted(want.collect())
+    shares = {r["pos"]: r["share"] for r in share_of_group(df, ["g"], "s", "share").collect()}
+    assert shares[100] == 0.25 and shares[102] is None and shares[103] == 0.5
+    distinct = {r["pos"]: r["nd"] for r in with_group_distinct(df, ["g"], "s", "nd").collect()}
+    assert distinct[100] == 2 and distinct[102] == 2 and distinct[0] == 5
