@@ -459,6 +459,25 @@ def report_lines_of(lines: DataFrame, kind: str | None = None) -> DataFrame:
     return lines.filter(F.col("file_name").startswith(f"{kind}_"))
 
 
+def staged_data_lines(spark: SparkSession, lines: DataFrame, kinds: tuple[str, ...],
+                      out: str) -> dict[str, DataFrame]:
+    """Clean the report files of several kinds in one pass and return each kind.
+
+    A job that needs several kinds cleans them together: the lines are
+    scanned, filled down and checked once, written to ``out`` partitioned by
+    kind, and each kind is read back with partition pruning.  Cleaning works
+    file by file, so the rows are the same as cleaning each kind on its own.
+    """
+    wanted = None
+    for k in kinds:
+        c = F.col("file_name").startswith(f"{k}_")
+        wanted = c if wanted is None else wanted | c
+    cleaned = report_data_lines(lines.filter(wanted))
+    cleaned.write.mode("overwrite").partitionBy("kind").parquet(out)
+    back = spark.read.schema(cleaned.schema).parquet(out).select(*cleaned.columns)
+    return {k: back.filter(F.col("kind") == k) for k in kinds}
+
+
 def _data_lines(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
     return report_data_lines(report_lines_of(read_table(spark, root, "report_lines"), kind))
 

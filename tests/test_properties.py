@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicframe.operators.joins import merge_metrics, merge_metrics_by_joins
@@ -105,3 +107,18 @@ def test_current_responses_prefer_latest_submission_then_receipt(spark):
     ]
     cur = survey.current_responses(spark.createDataFrame(data, schema)).orderBy("respondent_id").collect()
     assert [(r["respondent_id"], r["q3_1"], r["q3_2"]) for r in cur] == [(1, 0, None), (2, 1, None)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staged_kinds_equal_cleaning_each_kind_alone(spark, tmp_folder, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such table folder")
+    raw = read_table(spark, root, "report_lines")
+    kinds = ("race", "lunch", "learners")
+    staged = reports.staged_data_lines(spark, raw, kinds, f"{tmp_folder}/lines")
+    for k in kinds:
+        alone = reports.report_data_lines(reports.report_lines_of(raw, k))
+        assert staged[k].columns == alone.columns
+        assert staged[k].exceptAll(alone).count() == 0
+        assert alone.exceptAll(staged[k]).count() == 0
