@@ -183,8 +183,10 @@ def parent_turnaround_share_frame(districts: DataFrame, schools: DataFrame) -> D
 
 
 def parent_school_count_frame(districts: DataFrame, schools: DataFrame, grade_spans: DataFrame) -> DataFrame:
-    counts = school_count_frame(districts, schools).join(
-        high_school_count_frame(districts, schools, grade_spans), on="district_code", how="inner"
+    # School and high-school counts per roster district from one aggregation
+    # over the directory (the unused metrics of that aggregation are pruned).
+    counts = district_school_metrics(districts, schools, grade_spans).select(
+        "district_code", "n_schools", "n_high_schools"
     )
     per = counts.join(_parents(districts), on="district_code", how="inner")
     return per.groupBy("parent_unit").agg(
