@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from civicframe.llm.near import Likeness, near_groups
 from civicframe.llm.staging import likely_in, saved
@@ -35,7 +36,7 @@ def repeated_lines(docs: DataFrame, like: Likeness = LINE_LIKENESS, min_chars: i
     return placed.join(first, "component").where(F.struct("doc_id", "line_no") != F.col("first")).select("doc_id", "line_no")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, drops: pd.Series) -> pd.Series:
     out = []
     for text, drop in zip(texts, drops):
