@@ -37,7 +37,7 @@ HUB_SALTS = 1024
 #: Buckets that stay divided try so many hubs before all their open pairs are compared.
 HUB_TURNS = 2
 #: Pairs are left out when their sketches differ by so many standard deviations more than those of a pair that is just near.
-FAR_DEVIATIONS = 5
+FAR_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,18 @@ class Likeness:
     bands: int = 24
     rows: int = 5
 
+    @property
+    def carried(self) -> list[str]:
+        """Columns that travel with a candidate, for ``perhaps``."""
+        return ["n_shingles", *self.marks]
+
     @property
     def marks(self) -> list[str]:
         """Names of the columns with two bits of each sketch coordinate, 32 coordinates each."""
         return [f"m{k}" for k in range(-(-self.bands * self.rows // 32))]
 
     def perhaps(self, a: str, b: str) -> Column:
-        """False for pairs whose sketch bits differ far more often than those of near texts do."""
+        """False for pairs whose set sizes are too different, or whose sketch bits differ far more often than those of near texts do."""
         differ = (1 - self.percent / 100) * 3 / 4
         size = self.bands * self.rows
         most = size * differ + FAR_DEVIATIONS * math.sqrt(size * differ * (1 - differ))
@@ -68,7 +73,8 @@ class Likeness:
         for m in self.marks:
             x = F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))
             odd += F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-        return odd <= most
+        fewer, more = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
+        return (100 * fewer >= self.percent * more) & (odd <= most)
 
     def shingles(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (char_shingles if self.characters else word_shingles)(data, bounds, self.size)
@@ -150,7 +156,7 @@ def near_groups(items: DataFrame, like: Likeness, folder: str) -> DataFrame:
     copies = saved(found.select("id", "digest1", "digest2", "n_shingles")
                    .join(same.where("n > 1"), ["digest1", "digest2", "n_shingles"]).where("id != first").select("id", "first").distinct(), f"{folder}/copies")
 
-    keyed = found.join(copies, "id", "left_anti").select("id", *like.marks, F.explode("keys").alias("key"))
+    keyed = found.join(copies, "id", "left_anti").select("id", *like.carried, F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     buckets = saved(keyed.join(shared, "key").distinct(), f"{folder}/buckets")
     wanted = buckets.select("id").distinct()
@@ -159,15 +165,15 @@ def near_groups(items: DataFrame, like: Likeness, folder: str) -> DataFrame:
     labels = copies.select("id", F.col("first").alias("component")).limit(0)
     tested = None
     for turn in range(HUB_TURNS + 1):
-        placed = buckets.join(labels, "id", "left").select("key", "id", *like.marks, F.coalesce("component", "id").alias("component"))
-        hub = F.min_by(F.struct("id", "component", *like.marks), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
+        placed = buckets.join(labels, "id", "left").select("key", "id", *like.carried, F.coalesce("component", "id").alias("component"))
+        hub = F.min_by(F.struct("id", "component", *like.carried), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
         divided = (placed.groupBy("key").agg(hub.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("key", "hub"))
         apart = placed.alias("a").join(divided.alias("h"), "key").where("a.component != h.hub.component")
         if turn < HUB_TURNS:
             pairs = apart.where(like.perhaps("a", "h.hub")).select("h.hub.id", F.col("a.id").alias("other"))
         else:
-            apart = apart.select("key", "a.id", "a.component", *(f"a.{m}" for m in like.marks))
+            apart = apart.select("key", "a.id", "a.component", *(f"a.{m}" for m in like.carried))
             pairs = (apart.alias("a").join(placed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & like.perhaps("a", "b"))
                      .select("a.id", F.col("b.id").alias("other")))
         pairs = pairs.select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id")).distinct()
