@@ -10,6 +10,7 @@ from civicframe.functions.numbers import (
     range_midpoint,
     ratio,
     relative_change,
+    ten_thousandths,
     round_half_even,
 )
 from civicframe.functions.recode import (
@@ -57,6 +58,7 @@ __all__ = [
     "ratio",
     "recode",
     "relative_change",
+    "ten_thousandths",
     "round_half_even",
     "row_max",
     "row_null_count",

@@ -97,8 +97,17 @@ def ratio(num, den, digits: int = 2) -> Column:
     return F.when(d != 0, F.rint(F.try_divide(n * scale, d)) / scale)
 
 
+def ten_thousandths(c) -> Column:
+    """A decimal value of up to four places as a whole number of ten-thousandths."""
+    return F.rint(as_col(c).cast("double") * 10000.0)
+
+
 def relative_change(new, old, digits: int = 2) -> Column:
-    """``(new - old) / old`` rounded half to even; null on a zero or missing base."""
-    n = as_col(new).cast("double")
-    o = as_col(old).cast("double")
+    """``(new - old) / old`` rounded half to even; null on a zero or missing base.
+
+    Both values are taken in ten-thousandths, so that decimal ties such as
+    17.68 to 11.05 (exactly -0.375) are ties here too.
+    """
+    n = ten_thousandths(new)
+    o = ten_thousandths(old)
     return ratio(n - o, o, digits)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.functions import ratio
+from civicframe.functions import ratio, ten_thousandths
 from civicframe.functions._util import as_col
 
 
@@ -49,11 +49,17 @@ def group_count(df: DataFrame, by: Sequence[str], name: str = "n") -> DataFrame:
 
 
 def group_mean(df: DataFrame, by: Sequence[str], cols: Sequence[str], digits: int | None = None) -> DataFrame:
-    """Unweighted mean that skips nulls; null when all are missing."""
+    """Unweighted mean that skips nulls; null when all are missing.
+
+    With ``digits`` it is rounded half to even, exactly for values of up to four places.
+    """
     aggs = []
     for c in cols:
-        m = F.avg(as_col(c))
-        aggs.append((F.bround(m, digits) if digits is not None else m).alias(c))
+        if digits is None:
+            mean = F.avg(as_col(c))
+        else:
+            mean = ratio(F.sum(ten_thousandths(c)), F.count(as_col(c)) * 10000, digits)
+        aggs.append(mean.alias(c))
     return df.groupBy(*by).agg(*aggs)
 
 

@@ -107,7 +107,7 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
         F.explode(F.sequence(F.lit(0), F.lit(header_salts - 1))).alias("_salt"),
     )
     cells = F.col("cells")
-    first = _first_cell_key(cells)
+    first = F.coalesce(_first_cell_key(cells), F.lit(""))  # a blank cell may arrive as null
     salted = lines.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(header_salts)).cast("int"))
     data = (
         salted.join(headers, on=["file_name", "_salt"], how="inner")
@@ -402,7 +402,7 @@ def roster_mismatch_frame(data_lines: DataFrame, districts: DataFrame) -> DataFr
     """Report (code, name) pairs whose name disagrees with the roster, or whose
     code the roster lacks."""
     pairs = data_lines.groupBy("district_code", "district_name").agg(
-        F.count_distinct("file_name", "line_no").alias("n_lines")
+        F.count(F.lit(1)).alias("n_lines")  # a cleaned line occurs once
     )
     roster = districts.select(
         F.col("district_code"), F.col("district_name").alias("roster_name"), F.lit(True).alias("_known")

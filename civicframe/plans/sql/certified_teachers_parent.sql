@@ -11,5 +11,5 @@ wide AS (SELECT entity_id, MAX(CASE WHEN indicator_name = 'Percent Economically
 per AS (SELECT d.parent_unit, w.pct_certified / 100.0 AS cert FROM wide w JOIN districts d ON d.district_code = w.entity_id WHERE d.parent_unit IS NOT NULL)
 SELECT parent_unit, COUNT(*)::BIGINT AS n_districts,
        CASE WHEN COUNT(cert) = COUNT(*) THEN median(cert) END AS median_certified,
-       round_even(AVG(cert), 2) AS mean_certified
+       round_even(SUM(round(cert * 10000)) * 100 / (COUNT(cert) * 10000), 0) / 100 AS mean_certified
 FROM per GROUP BY parent_unit

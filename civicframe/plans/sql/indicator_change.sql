@@ -10,4 +10,4 @@ WITH dec AS (
 c AS (SELECT entity_id, indicator_name, MAX(CASE WHEN year = '2023' THEN value_num END) AS value_2023,
              MAX(CASE WHEN year = '2024' THEN value_num END) AS value_2024
       FROM dec WHERE year IN ('2023', '2024') GROUP BY entity_id, indicator_name)
-SELECT entity_id, indicator_name, value_2023, value_2024, (CASE WHEN (value_2023) IS NULL OR (value_2023) = 0 THEN NULL ELSE round_even(CAST(value_2024 - value_2023 AS DOUBLE) * 100 / (value_2023), 0) / 100 END) AS change FROM c
+SELECT entity_id, indicator_name, value_2023, value_2024, (CASE WHEN (value_2023) IS NULL OR (value_2023) = 0 THEN NULL ELSE round_even((round(value_2024 * 10000) - round(value_2023 * 10000)) * 100 / round(value_2023 * 10000), 0) / 100 END) AS change FROM c

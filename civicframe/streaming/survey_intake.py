@@ -92,8 +92,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, table_root
 def start_intake(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                  items: list[str] | None = None, available_now: bool = True,
                  max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> StreamingQuery:
-    """Start the intake stream from the Parquet files landing in the folder
-    ``source`` (only names matching ``file_pattern``, when given)."""
+    """Start the intake stream from ``source``: a folder in which Parquet files
+    land (only names matching ``file_pattern``, when given), or a path pattern."""
     reader = spark.readStream.schema(response_schema(list(items or DEFAULT_ITEMS)))
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
@@ -117,8 +117,9 @@ def read_responses(spark: SparkSession, table_root: str) -> DataFrame:
 def survey_intake(spark: SparkSession, root: str) -> DataFrame:
     """Run the intake stream over all submissions and return the current responses."""
     base = work_dir(spark, "survey_intake")
+    # A stream takes a single file only by a pattern; this one fits the table as a file and as a folder.
     q = start_intake(
-        spark, root, f"{base}/table", f"{base}/checkpoint", file_pattern="survey_responses.parquet"
+        spark, f"{root.rstrip('/')}/survey_responses.parque[t]", f"{base}/table", f"{base}/checkpoint"
     )
     q.awaitTermination()
     if q.exception() is not None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from civicframe.functions import relative_change
+from civicframe.operators.aggregate import group_mean
 from civicframe.functions import (
     normalize_name,
     parse_censored,
@@ -131,3 +133,9 @@ def test_recode_flags_and_patches(spark):
         null_nonfinite(F.col("v")).alias("v"), override_by_key(F.lit("x"), F.col("k"), {"b": "patched"}).alias("o"),
     ).collect()
     assert [(r["r"], r["f"], r["v"], r["o"]) for r in got] == [("A", 1, 1.0, "x"), ("other", 0, None, "patched"), ("other", 0, None, "x")]
+
+
+def test_decimal_ties_round_to_even(spark):
+    df = spark.createDataFrame([(17.68, 11.05, 0.94), (100.0, 102.5, 0.95)], "old double, new double, share double")
+    assert [r[0] for r in df.select(relative_change("new", "old")).collect()] == [-0.38, 0.02]
+    assert group_mean(df, [], ["share"], digits=2).first()[0] == 0.94

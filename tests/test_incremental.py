@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicframe.plans import survey
+from civicframe.plans.reports import report_data_lines
 from civicframe.sources.tables import read_table
 from civicframe.streaming import report_history, survey_intake
 from oracle import rows
@@ -89,3 +91,41 @@ def test_report_history_resent_file_without_data_lines_clears_its_slice(spark, r
         (F.col("kind") == kind) & (F.col("year_start") == int(year))
     ).toPandas()
     assert rows(got, 6) == rows(want, 6)
+
+
+REPORT = [["Enrollment"], ["2021-22"], [""], ["District", "District Code", "School", "School Code", "White", "Total"],
+          ["North", '="101"', "A", "1", "5", "5"], [None, None, "B", "2", "7", "7"]]
+
+
+def report_lines(spark, name, first=1, last=len(REPORT)):
+    rows = [(name, k, cells) for k, cells in enumerate(REPORT, 1) if first <= k <= last]
+    return spark.createDataFrame(rows, "file_name string, line_no long, cells array<string>")
+
+
+def test_blank_cells_read_as_null_keep_their_line(spark):
+    out = report_data_lines(report_lines(spark, "race_ct_2021_1.csv")).orderBy("line_no").collect()
+    assert [(r.district_code, r.district_name, r.school_name) for r in out] == [(101, "North", "A"), (101, "North", "B")]
+
+
+def test_reports_without_a_year_are_in_the_history(spark, tmp_folder):
+    whole = report_lines(spark, "race_ct_2021_1.csv").unionByName(report_lines(spark, "race_ct.csv"))
+    whole.coalesce(1).write.parquet(f"{tmp_folder}/report_lines.parquet")
+    out = report_history.district_enrollment_history(spark, tmp_folder).collect()
+    assert sorted((r.year_start or 0, r.enrollment, r.n_schools) for r in out) == [(0, 12, 2), (2021, 12, 2)]
+
+
+def test_history_refuses_the_rest_of_a_report_and_takes_loads_without_data(spark, tmp_folder):
+    name = "race_ct_2021_1.csv"
+    report_history.load_reports(spark, report_lines(spark, name, last=0), tmp_folder)
+    assert report_history.read_history(spark, tmp_folder).count() == 0
+    report_history.load_reports(spark, report_lines(spark, name, last=5), tmp_folder)
+    with pytest.raises(ValueError, match=name):
+        report_history.load_reports(spark, report_lines(spark, name, first=6), tmp_folder)
+    assert [r.enrollment for r in report_history.read_history(spark, tmp_folder).collect()] == [5]
+
+
+def test_survey_intake_reads_a_table_of_several_files(spark, root_small, tmp_folder):
+    raw = read_table(spark, root_small, "survey_responses")
+    raw.repartition(3).write.parquet(f"{tmp_folder}/survey_responses.parquet")
+    several = survey_intake.survey_intake(spark, tmp_folder).toPandas()
+    assert len(several) > 0 and rows(several, 6) == rows(survey_intake.survey_intake(spark, root_small).toPandas(), 6)
