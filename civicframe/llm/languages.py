@@ -98,7 +98,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Languag
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(1_000_000)) * F.col("size") < F.lit(sample * 1_000_000)
-    taken = labelled.join(sizes, "lang").where(drawn)
+    taken = labelled.join(F.broadcast(sizes), "lang").where(drawn)  # one row for each language of the model
     ascii_lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     token = taken.select("lang", F.explode(F.regexp_extract_all(ascii_lower, F.lit(_WORD), F.lit(0))).alias("token"))
     counted = token.groupBy("lang", "token").agg(F.count("*").alias("n")).withColumn("size", F.lit(0))
