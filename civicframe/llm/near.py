@@ -33,7 +33,7 @@ from civicframe.llm.staging import likely_in, saved
 from civicframe.llm.textarrays import char_shingles, mix, slices, word_shingles
 
 #: Members of one hub are compared in up to this many tasks.
-HUB_SALTS = 1024
+HUB_SALTS = 64
 #: Buckets that stay divided try so many hubs before all their open pairs are compared.
 HUB_TURNS = 2
 #: Pairs are left out when their sketches differ by so many standard deviations more than those of a pair that is just near.
