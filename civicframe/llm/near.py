@@ -11,9 +11,13 @@ in what a shingle is.
 3. Comparisons are exact, on the full shingle sets.  They are dealt out by hub
    and a salt, so one hub with very many members spreads over many tasks.
 4. Union-find joins the linked texts.  Buckets whose members are still in more
-   than one component try another hub, and then every pair of members from
-   different components.  Two bits of each sketch coordinate travel with the
-   ids, and pairs that they show to be far apart are left out.
+   than one component try another hub.  What then stays divided compares every
+   pair of members from different components if the bucket is small.  In a large
+   one, most members share a long passage without being near.  There, texts are
+   compared only if they share one of the few shingles that each puts first when
+   shingles of the hub come last.  Near texts always do, so no link is lost.
+5. Two bits of each sketch coordinate travel with the ids, and pairs that they
+   show to be far apart are left out.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ from civicframe.llm.textarrays import char_shingles, mix, slices, word_shingles
 HUB_SALTS = 64
 #: Buckets that stay divided try so many hubs before all their open pairs are compared.
 HUB_TURNS = 2
+#: Buckets of up to this many members compare all their open pairs, larger ones those with a leading shingle in common.
+SMALL_BUCKET = 32
 #: Pairs are left out when their sketches differ by so many standard deviations more than those of a pair that is just near.
 FAR_DEVIATIONS = 4
 
@@ -112,33 +118,92 @@ def sketched(items: DataFrame, like: Likeness) -> DataFrame:
         run, f"id long, n_shingles long, digest1 long, digest2 long, {' long, '.join(like.marks)} long, keys array<long>")
 
 
+def _beside_hubs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each ``id`` in ``pairs`` (with their other columns), sorted to follow the text of its ``hub`` within a task."""
+    dealt = pairs.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(HUB_SALTS)))
+    members = dealt.join(texts, "id").withColumn("member", F.lit(True))
+    hubs = (dealt.select("hub", "salt").distinct().join(texts.withColumnRenamed("id", "hub"), "hub")
+            .withColumn("id", F.col("hub")).withColumn("member", F.lit(False)))
+    return (members.unionByName(hubs, allowMissingColumns=True).repartition("hub", "salt").sortWithinPartitions("hub", "salt", "member", "id")
+            .select("hub", "member", "text", *(c for c in pairs.columns if c != "hub")))
+
+
+def _beside_hub_sets(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, np.ndarray, np.ndarray, int]]]]:
+    """Per slice of a batch: its members' rows, shingles, which of these their hub has too, and how many the hub has."""
+    hub_set = None
+    for batch in batches:
+        member = batch.column(1).to_pylist()
+        for row, data, bounds in slices(batch.column(2)):
+            hashes, firsts = like.shingles(data, bounds)
+            found = []
+            for k in range(len(firsts) - 1):
+                own = hashes[firsts[k] : firsts[k + 1]]
+                if not member[row + k]:
+                    hub_set = own.copy()
+                elif len(own) and len(hub_set):
+                    at = np.minimum(np.searchsorted(hub_set, own), len(hub_set) - 1)
+                    common = hub_set[at] == own
+                    found.append((row + k, own, common, len(hub_set)))
+            yield batch, found
+
+
 def verified(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (``hub``, ``id``) whose shingle sets are near, compared in full."""
-    dealt = pairs.select("hub", "id", F.pmod(F.xxhash64("id"), F.lit(HUB_SALTS)).alias("salt"))
-    members = dealt.join(texts, "id").select("hub", "salt", F.lit(True).alias("member"), "id", "text")
-    hubs = (dealt.select("hub", "salt").distinct().join(texts.withColumnRenamed("id", "hub"), "hub")
-            .select("hub", "salt", F.lit(False).alias("member"), F.col("hub").alias("id"), "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, hub_set = None, None
-        for batch in batches:
-            near = []
-            member, ids = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            for row, data, bounds in slices(batch.column(3)):
-                hashes, firsts = like.shingles(data, bounds)
-                for k in range(len(firsts) - 1):
-                    own = hashes[firsts[k] : firsts[k + 1]]
-                    if not member[row + k]:
-                        hub, hub_set = ids[row + k], own.copy()
-                    elif len(own) and len(hub_set):
-                        at = np.minimum(np.searchsorted(hub_set, own), len(hub_set) - 1)
-                        common = int((hub_set[at] == own).sum())
-                        if 100 * common >= like.percent * (len(own) + len(hub_set) - common):
-                            near.append((hub, ids[row + k]))
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in near], pa.int64()) for k in (0, 1)], ["hub", "id"])
+        for batch, found in _beside_hub_sets(batches, like):
+            near = [row for row, own, common, size in found
+                    if 100 * (both := int(common.sum())) >= like.percent * (len(own) + size - both)]
+            yield batch.select(["hub", "id"]).take(pa.array(near, pa.int64()))
+
+    return _beside_hubs(pairs.select("hub", "id"), texts).mapInArrow(run, "hub long, id long")
+
 
-    return (members.unionByName(hubs).repartition("hub", "salt").sortWithinPartitions("hub", "salt", "member", "id")
-            .select("hub", "member", "id", "text").mapInArrow(run, "hub long, id long"))
+def leading_shingles(members: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
+    """The shingles of which two near texts beside the same hub have one in common.
+
+    ``members`` has ``hub``, ``id`` and ``component``.  Each text's shingles are
+    ordered by whether the hub has them, and then by hash.  Near texts have so
+    much in common that the first shingle they share stands early in both: among
+    the rows returned for the larger text, and among those with ``early`` for
+    the smaller one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _beside_hub_sets(batches, like):
+            rows, sizes, counts, leading, early = [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+            for row, own, common, _ in found:
+                n = len(own)
+                count = n - -(-like.percent * n // 100) + 1
+                leading.append(np.concatenate([own[~common], own[common]])[:count])
+                early.append(np.arange(count) <= n - -(-2 * like.percent * n // (100 + like.percent)))
+                rows.append(row)
+                sizes.append(n)
+                counts.append(count)
+            at = np.repeat(np.array(rows, np.int64), counts)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(at)) for c in ("hub", "id", "component")), pa.array(np.repeat(np.array(sizes, np.int64), counts)),
+                 pa.array(np.concatenate(leading).view(np.int64)), pa.array(np.concatenate(early))],
+                ["hub", "id", "component", "n", "shingle", "early"])
+
+    return _beside_hubs(members, texts).mapInArrow(run, "hub long, id long, component long, n long, shingle long, early boolean")
+
+
+def pairs_with_common_lead(leads: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs (``id``, ``other``) of different components that ``leading_shingles`` can't tell apart.
+
+    Only texts outside a shingle's most frequent component look for partners, so
+    that many copies of one text are not set against each other.
+    """
+    key = ["hub", "shingle"]
+    main = (leads.groupBy(*key, "component").agg(F.count("*").alias("n")).groupBy(*key)
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1").select(*key, "main"))
+    a, b = leads.join(main, key).where("component != main").alias("a"), leads.alias("b")
+    smaller = F.struct("a.n", "a.id") < F.struct("b.n", "b.id")
+    return (a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+                   & F.when(smaller, F.col("a.early")).otherwise(F.col("b.early"))
+                   & (100 * F.least("a.n", "b.n") >= like.percent * F.greatest("a.n", "b.n")))
+            .select("a.id", F.col("b.id").alias("other")))
 
 
 def near_groups(items: DataFrame, like: Likeness, folder: str) -> DataFrame:
@@ -167,15 +232,18 @@ def near_groups(items: DataFrame, like: Likeness, folder: str) -> DataFrame:
     for turn in range(HUB_TURNS + 1):
         placed = buckets.join(labels, "id", "left").select("key", "id", *like.carried, F.coalesce("component", "id").alias("component"))
         hub = F.min_by(F.struct("id", "component", *like.carried), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
-        divided = (placed.groupBy("key").agg(hub.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("key", "hub"))
+        divided = (placed.groupBy("key").agg(hub.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+                   .where("low < high").select("key", "hub", "members"))
         apart = placed.alias("a").join(divided.alias("h"), "key").where("a.component != h.hub.component")
-        if turn < HUB_TURNS:
-            pairs = apart.where(like.perhaps("a", "h.hub")).select("h.hub.id", F.col("a.id").alias("other"))
-        else:
-            apart = apart.select("key", "a.id", "a.component", *(f"a.{m}" for m in like.carried))
-            pairs = (apart.alias("a").join(placed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & like.perhaps("a", "b"))
-                     .select("a.id", F.col("b.id").alias("other")))
+        pairs = apart.where(like.perhaps("a", "h.hub")).select("h.hub.id", F.col("a.id").alias("other"))
+        if turn == HUB_TURNS:
+            few = apart.where(F.col("members") <= SMALL_BUCKET).select("key", "a.id", "a.component", *(f"a.{m}" for m in like.carried))
+            few = (few.alias("a").join(placed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & like.perhaps("a", "b"))
+                   .select("a.id", F.col("b.id").alias("other")))
+            many = (placed.join(divided.where(F.col("members") > SMALL_BUCKET), "key").where("id != hub.id")
+                    .select(F.col("hub.id").alias("hub"), "id", "component").distinct())
+            leads = saved(leading_shingles(many, texts, like), f"{folder}/leads")
+            pairs = pairs.unionByName(few).unionByName(pairs_with_common_lead(leads, like))
         pairs = pairs.select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id")).distinct()
         pairs = saved(pairs if tested is None else pairs.join(tested, ["hub", "id"], "left_anti"), f"{folder}/pairs{turn}")
         if pairs.isEmpty():

@@ -94,3 +94,20 @@ def test_shingle_counts_of_odd_texts(size):
     assert np.diff(word_shingles(data, bounds, size)[1]).tolist() == [len(shingle_set(t, size)) for t in texts]
     chars = [{t[k : k + size].lower() for k in range(len(t) - size + 1)} or ({t} if t else set()) for t in (t or "" for t in texts)]
     assert np.diff(char_shingles(data, bounds, size)[1]).tolist() == [len(c) for c in chars]
+
+
+def test_many_texts_with_a_common_passage(spark):
+    """Most pairs share a passage and are not near; the few near pairs among them must still be found."""
+    rng = random.Random(9)
+    passage = " ".join(f"p{k}" for k in range(80))
+    rows = []
+    for i in range(150):
+        own = [f"x{rng.randrange(10**6)}" for _ in range(rng.randrange(14, 30))]
+        rows.append((i, f"{passage} {' '.join(own)}"))
+        if i % 10 == 0:
+            own[-rng.randrange(1, 9) :] = ["changed"]
+            rows.append((1000 - i, f"{passage} {' '.join(own)}"))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(spark, rows), Likeness(size=4)).collect()}
+    want = brute_force(rows)
+    assert got == want
+    assert 20 < len({c for _, c in want.values()}) < len(rows)
