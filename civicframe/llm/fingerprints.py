@@ -2,10 +2,13 @@
 
 A text is cut into paragraphs, and each distinct paragraph is a 64-bit digest.  An
 invertible Bloom lookup table holds the digests of a version: every digest
-goes into one cell of each of three tables, and a cell keeps a count and the XOR of its
+goes into one cell of each of three rows, and a cell keeps a count and the XOR of its
 digests and of their checks.  Subtracting the cells of two versions leaves only the paragraphs in which
 they differ.  A cell with one digest left gives it away, which frees others, until all are
-known.  Where some stay hidden, the pair is compared again with larger tables.
+known.  Where some stay hidden, the two are compared again with larger tables.
+
+A long text has many small tables, each for the digests of one hash range, so
+the work grows with the length of the text.  Everything happens within a row.
 """
 
 from __future__ import annotations
@@ -13,16 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.staging import saved
-from civicframe.sources.tables import work_dir
-
 #: Paragraphs end at line breaks, and long ones at the ends of their sentences.
 PARAGRAPH_END = r"\n|(?<=[.!?])\s+"
-TABLES = 3
-#: Times that each table gives away its single digests before a pair counts as failed.
-CYCLES = 4
-#: A pair that failed gets tables larger by this factor.
-GROWTH = 3
+ROWS = 3
+#: Digests of both versions that one table holds on average.
+TABLE_DIGESTS = 6
+#: Cells in a row of a table: the first size that gives all differences away is used.
+SIZES = (4, 16, 64, 512)
+#: Times that a table gives away its single digests before it counts as too small.
+CYCLES = 12
 
 
 def paragraphs(text: Column) -> Column:
@@ -31,87 +33,100 @@ def paragraphs(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(77))
-
-
-def fingerprint(text: Column) -> Column:
-    """What all cells of a text's table add up to, with a digest of its order: count and digests as one string.
+def fingerprint(text: Column, digests: Column) -> Column:
+    """Number and sum of a text's paragraph digests, and a digest of the whole, as one string.
 
     Equal texts have equal fingerprints.
     """
-    digests = paragraphs(text)
     total = F.aggregate(digests, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d))
     return F.concat_ws("-", F.size(digests).cast("string"), F.lower(F.hex(total)), F.lower(F.hex(F.xxhash64(F.coalesce(text, F.lit(""))))))
 
 
-def _cell(table: Column, digest: Column, size: Column) -> Column:
-    return F.pmod(F.xxhash64(digest, table), size)
+def _check(digest: Column) -> Column:
+    return F.xxhash64(digest, F.lit(77))
 
 
-def _peeled(cells: DataFrame, key: list[str]) -> DataFrame:
-    """Take single digests out of the cells, one table after another.
+def _cell(n: Column, digest: Column, check: Column) -> Column:
+    return F.struct(n.alias("n"), digest.alias("digest"), check.alias("check"))
 
-    Within one table a digest has one cell only, so no digest is taken out twice.  Digests that have
-    been found move to table -1.
-    """
-    for table in [*range(TABLES)] * CYCLES:
-        single = (F.col("table") == table) & (F.abs("n") == 1) & (F.col("check") == _check(F.col("digest")))
-        out = [F.struct(F.lit(-1).alias("table"), F.col("digest").alias("cell"), "n", "digest", "check")]
-        out += [F.struct(F.lit(t).alias("table"), _cell(F.lit(t), F.col("digest"), F.col("size")).alias("cell"), (-F.col("n")).alias("n"), "digest", "check")
-                for t in range(TABLES) if t != table]
-        same = F.array(F.struct("table", "cell", "n", "digest", "check"))
-        cells = (cells.select(*key, "size", F.explode(F.when(single, F.array(*out)).otherwise(same)).alias("c")).select(*key, "size", "c.*")
-                 .groupBy(*key, "size", "table", "cell").agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
-                 .where("n != 0 or digest != 0 or check != 0"))
-    return cells
-
-
-def differences(pairs: DataFrame, folder: str) -> DataFrame:
-    """How many paragraphs two versions do not share.
-
-    ``pairs`` has ``id``, ``pair``, ``a`` and ``b``, the last two as arrays of paragraph digests.  Returns ``id``,
-    ``pair`` and ``different``.  All pairs start with tables of a third of the cells that would hold both versions
-    whole; those that fail are tried again with larger ones until none is left.
-    """
-    key = ["id", "pair"]
-    left = pairs.withColumn("size", F.greatest(F.lit(4), F.ceil((F.size("a") + F.size("b")) / 4)).cast("long"))
-    done, turn = None, 0
-    while True:
-        signed = F.flatten(F.array(F.transform("a", lambda d: F.struct(d.alias("digest"), F.lit(1).cast("long").alias("n"))),
-                                   F.transform("b", lambda d: F.struct(d.alias("digest"), F.lit(-1).cast("long").alias("n")))))
-        each = left.repartition("id").select(*key, "size", F.explode(signed).alias("d")).select(*key, "size", "d.*")
-        each = each.select(*key, "size", "digest", "n", F.explode(F.array(*map(F.lit, range(TABLES)))).alias("table"))
-        cells = (each.groupBy(*key, "size", "table", _cell(F.col("table"), F.col("digest"), F.col("size")).alias("cell"))
-                 .agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor(_check(F.col("digest"))).alias("check"))
-                 .where("n != 0 or digest != 0 or check != 0"))
-        found = saved(_peeled(cells, key).groupBy(*key).agg(F.count_if(F.col("table") == -1).alias("different"), F.count_if(F.col("table") >= 0).alias("hidden")), f"{folder}/peeled{turn}")
-        solved = found.where("hidden = 0").select(*key, "different")
-        done = solved if done is None else done.unionByName(solved)
-        failed = found.where("hidden > 0").select(*key)
-        if failed.isEmpty():
-            return done
-        left = saved(left.join(failed, key, "left_semi").withColumn("size", F.col("size") * GROWTH), f"{folder}/again{turn}")
-        turn += 1
-
-
-def compared_versions(docs: DataFrame, key: str, text: str, others: list[str]) -> DataFrame:
+
+def _minus(a: Column, b: Column) -> Column:
+    return _cell(a.n - b.n, a.digest.bitwiseXOR(b.digest), a.check.bitwiseXOR(b.check))
+
+
+def _entry(n: Column, digest: Column, size: int) -> Column:
+    """A digest that is in a table ``n`` times, with its places there."""
+    places = [(F.pmod(F.xxhash64(digest, F.lit(row)), F.lit(size)) + row * size).cast("int") for row in range(ROWS)]
+    return F.struct(n.alias("n"), digest.alias("digest"), _check(digest).alias("check"), F.array(*places).alias("places"))
+
+
+def _without(cells: Column, entries: Column) -> Column:
+    """Take digests out of the cells of a table."""
+    return F.transform(cells, lambda cell, place: F.aggregate(F.filter(entries, lambda e: F.array_contains(e.places, place)), cell, _minus))
+
+
+def _table(digests: Column, size: int) -> Column:
+    """The cells of a version."""
+    zero = F.lit(0).cast("long")
+    empty = F.array_repeat(_cell(zero, zero, zero), ROWS * size)
+    once = F.lit(-1).cast("long")  # taken out minus one time
+    return _let(F.transform(digests, lambda d: _entry(once, d, size)), lambda entries: _without(empty, entries))
+
+
+def _let(value: Column, then) -> Column:
+    """``then(value)``, with the value computed once."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _peeled(cells: Column, size: int) -> Column:
+    """How many digests the cells give away, or null if some stay hidden."""
+
+    def cycle(state: Column, _: Column) -> Column:
+        single = F.filter(state.cells, lambda c: (F.abs(c.n) == 1) & (c.check == _check(c.digest)))
+        found = F.transform(F.array_distinct(single), lambda c: _entry(c.n, c.digest, size))
+        return _let(found, lambda f: F.when(F.size(f) == 0, state).otherwise(
+            F.struct(_without(state.cells, f).alias("cells"), (state.found + F.size(f)).alias("found"))))
+
+    hidden = lambda c: (c.n != 0) | (c.digest != 0) | (c.check != 0)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(CYCLES)), F.struct(cells.alias("cells"), F.lit(0).alias("found")), cycle,
+                       lambda state: F.when(~F.exists(state.cells, hidden), state.found))
+
+
+def _different(pair: Column) -> Column:
+    """How many digests only one of two versions has; what the largest table still hides is compared directly."""
+    tries = [_peeled(F.zip_with(_table(pair.a, size), _table(pair.b, size), _minus), size) for size in SIZES]
+    return F.coalesce(*tries, F.size(F.array_except(pair.a, pair.b)) + F.size(F.array_except(pair.b, pair.a)))
+
+
+def _dealt(pair: Column, parts: Column, shift: int) -> Column:
+    """Deal the digests of two versions into parts by some of their bits."""
+    own = lambda part: lambda d: F.pmod(F.shiftright(d, shift), parts) == part
+    return F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda part: F.struct(F.filter(pair.a, own(part)).alias("a"), F.filter(pair.b, own(part)).alias("b")))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """The share of paragraphs that two versions have in common, from their digests; 1 if both have none."""
+
+    def share(pair: Column) -> Column:
+        both = F.size(pair.a) + F.size(pair.b)
+        # Digests are dealt out twice, so that a text of n paragraphs costs n * sqrt(n) simple comparisons.
+        parts = F.greatest(F.lit(1), F.ceil(F.sqrt(both / TABLE_DIGESTS))).cast("long")
+        pairs = _let(parts, lambda parts: F.flatten(F.transform(_dealt(pair, parts, 0), lambda part: _dealt(part, parts, 32))))
+        different = F.aggregate(pairs, F.lit(0), lambda n, part: n + _different(part))
+        return F.when(both == 0, F.lit(1.0)).otherwise(_let(different, lambda n: (both - n) / (both + n)))
+
+    return _let(F.struct(a.alias("a"), b.alias("b")), share)
+
+
+def compared_versions(docs: DataFrame, text: str, others: list[str]) -> DataFrame:
     """Fingerprint a text and compare it with other texts of its row.
 
     Returns ``docs`` without the texts, plus ``fingerprint_<column>`` for each text and
     ``near_<column>`` for each of ``others``: the share of paragraphs that the two have in common, 1 for two
-    texts without paragraphs.  Null texts count as empty.  ``key`` must be unique and not null.
+    texts without paragraphs.  Null texts count as empty, and repeated rows stay.
     """
-    folder = work_dir(docs.sparkSession, "fingerprints")
     texts = [text, *others]
     rest = [c for c in docs.columns if c not in texts]
-    read = saved(docs.select(*rest, *(fingerprint(F.col(c)).alias(f"fingerprint_{c}") for c in texts), *(paragraphs(F.col(c)).alias(f"_{c}") for c in texts)), f"{folder}/paragraphs")
-    pairs = read.select(F.col(key).alias("id"), F.explode(F.array(*(F.struct(F.lit(c).alias("pair"), F.col(f"_{text}").alias("a"), F.col(f"_{c}").alias("b")) for c in others))).alias("p")).select("id", "p.*")
-    wide = differences(pairs, folder).groupBy(F.col("id").alias("_id")).agg(*(F.max(F.when(F.col("pair") == c, F.col("different"))).alias(f"_different_{c}") for c in others))
-
-    def near(c: str) -> Column:
-        both = F.size(f"_{text}") + F.size(f"_{c}")
-        different = F.coalesce(F.col(f"_different_{c}"), F.lit(0))
-        return F.when(both == 0, F.lit(1.0)).otherwise((both - different) / (both + different)).alias(f"near_{c}")
-
-    return read.join(wide, F.col(key) == F.col("_id"), "left").select(*rest, *(f"fingerprint_{c}" for c in texts), *map(near, others))
+    read = docs.select(F.struct(*rest).alias("rest"), F.struct(*texts).alias("texts"), F.struct(*(paragraphs(F.col(c)).alias(c) for c in texts)).alias("digests"))
+    return read.select("rest.*", *(fingerprint(F.col("texts")[c], F.col("digests")[c]).alias(f"fingerprint_{c}") for c in texts),
+                       *(likeness(F.col("digests")[text], F.col("digests")[c]).alias(f"near_{c}") for c in others))

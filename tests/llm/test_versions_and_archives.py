@@ -21,11 +21,11 @@ def test_likeness_equals_the_share_of_common_paragraphs(spark):
     pairs = [("\n".join(lines), "\n".join(lines)), ("\n".join(lines), "\n".join(lines[:450] + [x + " new" for x in lines[450:]])), ("\n".join(lines[:40]), "\n".join(lines[400:])),
              ("a\nb\nc", "c\nb\nd"), ("a", ""), ("", None), (None, "x"), ("a\na\na", "a"), ("one", "other")]
     docs = spark.createDataFrame([(k, a, b, "x", 1) for k, (a, b) in enumerate(pairs)], "doc_id long, text string, later string, id string, size int")
-    out = {r.doc_id: r for r in compared_versions(docs, "doc_id", "text", ["later"]).collect()}
+    out = {r.doc_id: r for r in compared_versions(docs, "text", ["later"]).collect()}
     for k, (a, b) in enumerate(pairs):
         assert out[k].near_later == pytest.approx(share(a, b)), k
         assert (out[k].fingerprint_text == out[k].fingerprint_later) == ((a or "") == (b or ""))
-    assert compared_versions(docs.limit(0), "doc_id", "text", ["later"]).count() == 0
+    assert compared_versions(docs.limit(0), "text", ["later"]).count() == 0
 
 
 def test_archives_round_trip(spark, tmp_folder):
