@@ -6,8 +6,9 @@ among equals.  Joining a pair puts its new neighbours on the agenda.  What no
 piece covers becomes byte pieces.
 
 No piece has a word mark after another character, so merges never cross the
-start of a word and each word is encoded once per task.  The library's own
-result is computed for every Arrow batch as a check.
+start of a word and each word is encoded once per task.  The sentencepiece
+library encodes the new words of every Arrow batch too, as a check, and decodes
+every whole text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import sentencepiece
@@ -28,6 +30,9 @@ from civicframe.sources.tables import read_table
 MARK = "▁"
 #: Words whose pieces a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 400_000
+#: Words of up to this many characters keep their agenda as a plain list.
+SHORT_WORD = 48
+NO_PIECE = float("inf")
 
 
 class PieceEncoder:
@@ -38,20 +43,48 @@ class PieceEncoder:
         size = self.library.get_piece_size()
         plain = [i for i in range(size) if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))]
         self.ids = {self.library.id_to_piece(i): i for i in plain}
-        self.scores = {p: self.library.get_score(i) for p, i in self.ids.items()}
+        self.costs = {p: -self.library.get_score(i) for p, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.values = {i: b for b, i in enumerate(self.bytes)}
         if any(MARK in p.lstrip(MARK) for p in self.ids) or any("\n" in p for p in self.ids):
             raise ValueError("this vocabulary has pieces that cross the start of a word or a line")
         self.words = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, list[int]] = {}
+        #: Words that the library encodes in another way; their ids are the library's.
+        self.corrected: set[str] = set()
+        self.line_end = self.library.encode("\n")
         self.sizes: dict[str, int] = {}
 
-    def word(self, word: str) -> tuple[int, ...]:
+    def word(self, word: str) -> list[int]:
         """Piece ids of one word, by merging adjacent symbols in the order of their score."""
-        scores = self.scores
+        out: list[int] = []
+        for s in self._merged_short(word) if len(word) <= SHORT_WORD else self._merged_long(word):
+            i = self.ids.get(s)
+            if i is None:
+                out.extend([self.bytes[b] for b in s.encode()])
+            else:
+                out.append(i)
+        return out
+
+    def _merged_short(self, word: str) -> list[str]:
+        """Merge with the agenda in the order of the word: finding the best of a few pairs is cheaper than keeping them sorted."""
+        cost, symbols = self.costs.get, list(word)
+        agenda = [cost(word[k : k + 2], NO_PIECE) for k in range(len(word) - 1)]
+        while agenda and (best := min(agenda)) != NO_PIECE:
+            k = agenda.index(best)
+            del agenda[k]
+            symbols[k] = piece = symbols[k] + symbols.pop(k + 1)
+            if k < len(agenda):
+                agenda[k] = cost(piece + symbols[k + 1], NO_PIECE)
+            if k:
+                agenda[k - 1] = cost(symbols[k - 1] + piece, NO_PIECE)
+        return symbols
+
+    def _merged_long(self, word: str) -> list[str]:
+        """Merge with the agenda as a heap."""
+        costs = self.costs
         symbols, after, before = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        agenda = [(-scores[p], k, p) for k in range(len(word) - 1) if (p := word[k : k + 2]) in scores]
+        agenda = [(costs[p], k, p) for k in range(len(word) - 1) if (p := word[k : k + 2]) in costs]
         heapq.heapify(agenda)
         while agenda:
             _, left, piece = heapq.heappop(agenda)
@@ -62,30 +95,31 @@ class PieceEncoder:
             after[left] = end = after[right]
             if end < len(symbols):
                 before[end] = left
-                if (p := piece + symbols[end]) in scores:
-                    heapq.heappush(agenda, (-scores[p], left, p))
-            if (start := before[left]) >= 0 and (p := symbols[start] + piece) in scores:
-                heapq.heappush(agenda, (-scores[p], start, p))
-        out: list[int] = []
-        for s in symbols:
-            if s:
-                i = self.ids.get(s)
-                out.extend([i] if i is not None else [self.bytes[b] for b in s.encode()])
-        return tuple(out)
-
-    def encode(self, text: str) -> list[int]:
-        """Piece ids of a whole text, without begin or end ids."""
-        if not text:
-            return []
-        known, out = self.known, []
-        for word in self.words.findall(MARK + text.replace(" ", MARK)):
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                ids = known[word] = self.word(word)
-            out.extend(ids)
-        return out
+                if (p := piece + symbols[end]) in costs:
+                    heapq.heappush(agenda, (costs[p], left, p))
+            if (start := before[left]) >= 0 and (p := symbols[start] + piece) in costs:
+                heapq.heappush(agenda, (costs[p], start, p))
+        return [s for s in symbols if s]
+
+    def learn(self, words: set[str]) -> None:
+        """Encode words and compare them with what the library makes of them on a line of their own."""
+        new = list(words - self.known.keys())
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            self.corrected.clear()
+            new = list(words)
+        for word, checked in zip(new, self.library.encode(["\n" + w.replace(MARK, " ") for w in new], num_threads=1)):
+            ids, checked = self.word(word), checked[len(self.line_end):]
+            if ids != checked:
+                self.corrected.add(word)
+            self.known[word] = checked
+
+    def encode(self, texts: list[str]) -> list[tuple[list[int], bool]]:
+        """Piece ids of whole texts, without begin or end ids, and whether the library agreed on every word."""
+        found = [self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        self.learn({w for part in found for w in part})
+        known, corrected = self.known, self.corrected
+        return [(list(chain.from_iterable(map(known.__getitem__, part))), not corrected or corrected.isdisjoint(part)) for part in found]
 
     def count(self, texts: list[str]) -> list[int]:
         """Number of pieces of each text; words not met before are counted by the library, all at once."""
@@ -119,9 +153,10 @@ def piece_model(folder: str | None = None) -> str:
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``ids``, ``decoded`` text and ``matches_library``.
 
-    A null text counts as empty and has no ids.  Every batch is encoded by the
-    sentencepiece library too.  Where the two differ, the row has the library's
-    ids and ``matches_library`` is false.  Other columns are ignored.
+    A null text counts as empty and has no ids.  The sentencepiece library encodes
+    every distinct word too, and a text that does not decode to itself is encoded
+    whole by the library.  Where the library differs, the row has its ids and
+    ``matches_library`` is false.  Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,12 +165,16 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                ids = [own.encode(t) for t in texts]
-                checked = own.library.encode(texts, num_threads=1)
-                same = [a == b for a, b in zip(ids, checked)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(checked, pa.list_(pa.int32())), pa.array([own.decode(i) for i in checked], pa.string()), pa.array(same)],
-                    ["doc_id", "ids", "decoded", "matches_library"])
+                rows = []
+                for text, (ids, same) in zip(texts, own.encode(texts)):
+                    decoded = own.decode(ids)
+                    if decoded != text:
+                        checked = own.library.encode(text)
+                        ids, same, decoded = checked, same and ids == checked, own.decode(checked)
+                    rows.append((ids, decoded, same))
+                ids, decoded, same = zip(*rows)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string()), pa.array(same)],
+                                                 ["doc_id", "ids", "decoded", "matches_library"])
 
     return docs.select("doc_id", docs["text"].cast("string")).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string, matches_library boolean")
 

@@ -13,12 +13,15 @@ ODD = ["", " ", "  a  b ", "a\n\nb", "\t", "a▁b", "\x00é", "▁", "a▁ b", "
 
 def test_pieces_equal_the_library(spark):
     own = encoder(piece_model())
-    for text in ODD:
-        assert own.encode(text) == own.library.encode(text)
+    for text, (ids, _) in zip(ODD, own.encode(ODD)):
+        assert ids == own.library.encode(text)
+    for word in ["▁superintendent", "aaaaaaaaaaaaa", "▁▁▁x", "漢字é☃", "", "b"]:
+        assert own._merged_short(word) == own._merged_long(word)
     assert own.count(ODD) == [len(own.library.encode(t)) for t in ODD]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate([*ODD, None])], "doc_id long, text string, ids string")
     rows = encode_texts(docs, piece_model()).collect()
     assert len(rows) == len(ODD) + 1 and all(r.matches_library for r in rows)
+    assert all(r.ids == own.library.encode(ODD[r.doc_id]) for r in rows if r.doc_id < len(ODD))
     assert {r.doc_id: r.decoded for r in rows}[2] == "  a  b "
     assert encode_texts(docs.limit(0), piece_model()).count() == 0
 
