@@ -115,6 +115,36 @@ def parent_language_shares_frame(extract: DataFrame, districts: DataFrame) -> Da
     )
 
 
+# Short names of the census language groups and their share columns.
+LANGUAGE_GROUPS = {
+    "english_only": "EnglishOnly_Pct",
+    "spanish": "Spanish_Pct",
+    "indo_european": "IndoEuropean_Pct",
+    "asian_pacific": "AsianPacific_Pct",
+    "other_language": "OtherLang_Pct",
+}
+
+
+def language_parent_shares_strict_frame(extract: DataFrame, districts: DataFrame) -> DataFrame:
+    """Mean home-language shares over each unit's districts, null as soon as one district lacks the share.
+
+    A district without a census row lacks every share.
+    """
+    d = districts.filter(F.col("parent_unit").isNotNull()).select(
+        F.col("district_code").cast("string").alias("LEAID"), "district_code", "parent_unit"
+    )
+    e = d.join(extract.select("LEAID", *LANGUAGE_GROUPS.values()), on="LEAID", how="left")
+    points = {name: F.rint(F.col(c)) for name, c in LANGUAGE_GROUPS.items()}
+    agg = e.groupBy("parent_unit").agg(
+        F.count_distinct("district_code").alias("n_districts"),
+        F.count("*").alias("_rows"),
+        *[F.when(F.count(v) == F.count("*"), F.sum(v)).alias(name) for name, v in points.items()],
+    )
+    return agg.select(
+        "parent_unit", "n_districts", *[ratio(F.col(name), F.col("_rows") * 100, 2).alias(name) for name in points]
+    )
+
+
 def leader_roster_frame(leaders: DataFrame) -> DataFrame:
     """One row per leader and listed district, split on ``/`` and kept as written."""
     base = leaders.drop(*[c for c in leaders.columns if c.startswith("placeholder")])
@@ -165,6 +195,12 @@ def parent_language_shares(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def language_parent_shares_strict(spark: SparkSession, root: str) -> DataFrame:
+    return language_parent_shares_strict_frame(
+        read_table(spark, root, "language_extract"), read_table(spark, root, "districts")
+    )
+
+
 def leader_roster(spark: SparkSession, root: str) -> DataFrame:
     return leader_roster_frame(read_table(spark, root, "leaders"))
 

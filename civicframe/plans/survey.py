@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from civicframe.functions import ratio
 from civicframe.operators.aggregate import describe_column
 from civicframe.operators.windows import rank_by
-from civicframe.plans.districts import district_type_column
+from civicframe.plans.districts import district_type_column, district_urbanicity_frame
 from civicframe.sources.files import sink_csv
 from civicframe.sources.tables import read_table, work_dir
 
@@ -716,3 +716,37 @@ def likert_report(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "likert_report")
     book = Codebook.from_frame(read_table(spark, root, "survey_items"))
     return write_report(spark, read_table(spark, root, "survey_responses"), book, likert_section, out)
+
+
+def survey_representativeness_frame(current: DataFrame, districts: DataFrame, locales: DataFrame) -> DataFrame:
+    """Coverage of the roster by state and urbanicity, with the weight that evens out response.
+
+    ``current`` has one row per respondent; those outside the roster are left out.
+    Respondents are counted per district before they meet the roster.
+    """
+    answers = current.groupBy("district_code").agg(F.count("*").alias("_answers"))
+    strata = (
+        districts.select("district_code", "state")
+        .join(district_urbanicity_frame(districts, locales), on="district_code")
+        .join(answers, on="district_code", how="left")
+        .groupBy("state", F.coalesce("urbanicity", F.lit("Unknown")).alias("urbanicity"))
+        .agg(
+            F.count("*").alias("n_districts"),
+            F.coalesce(F.sum("_answers"), F.lit(0)).alias("n_respondents"),
+            F.count("_answers").alias("n_responding"),
+        )
+    )
+    everywhere = Window.partitionBy(F.lit(0))  # one row per state and urbanicity
+    roster_share = F.col("n_districts") / F.sum("n_districts").over(everywhere)
+    answer_share = F.try_divide(F.col("n_respondents"), F.sum("n_respondents").over(everywhere))
+    return strata.select(
+        "*",
+        (F.col("n_responding") / F.col("n_districts")).alias("response_rate"),
+        F.try_divide(roster_share, answer_share).alias("weight"),
+    )
+
+
+def survey_representativeness(spark: SparkSession, root: str) -> DataFrame:
+    """How well current respondents cover the roster's districts."""
+    current = current_responses(read_table(spark, root, "survey_responses"))
+    return survey_representativeness_frame(current, read_table(spark, root, "districts"), read_table(spark, root, "locales"))
