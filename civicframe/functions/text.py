@@ -32,8 +32,8 @@ def concat_label(parts: Sequence, sep: str = " ", skip_nulls: bool = True) -> Co
 
 
 def split_columns(c, sep: str, names: Sequence[str]) -> list[Column]:
-    """Split a string into fixed positional columns; missing pieces are null."""
-    parts = F.split(as_col(c), sep)
+    """Split a string at a literal separator into fixed positional columns; missing pieces are null."""
+    parts = F.split(as_col(c), re.escape(sep))
     return [F.get(parts, i).alias(n) for i, n in enumerate(names)]
 
 

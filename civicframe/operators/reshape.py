@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -68,9 +69,9 @@ def to_wide_compound(df: DataFrame, ids: Sequence[str], keys: Sequence[str], lev
 
 
 def split_rows(df: DataFrame, c: str, sep: str, name: str | None = None, position: str | None = None) -> DataFrame:
-    """One row per delimited piece, kept untrimmed; a null stays one row."""
+    """One row per piece between literal separators, kept untrimmed; a null stays one row."""
     name = name or c
-    parts = F.split(F.col(c), sep)
+    parts = F.split(F.col(c), re.escape(sep))
     if position is None:
         return df.withColumn(name, F.explode_outer(parts))
     others = [x for x in df.columns if x != c]

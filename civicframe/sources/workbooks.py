@@ -79,7 +79,10 @@ def read_sheet(data: bytes, sheet: int = 0) -> list[tuple[int, list[str | None]]
 
 def scan_workbooks(spark: SparkSession, paths, width: int, sheet: int = 0,
                    glob: str = "*.xlsx") -> DataFrame:
-    """Read one sheet of every workbook under ``paths`` as ``_file, _row, c1..c<width>``."""
+    """Read one sheet of every workbook under ``paths`` as ``_file, _row, c1..c<width>``.
+
+    A row with cells beyond ``width`` is an error, so that no cell is lost unseen.
+    """
     names = [f"c{i + 1}" for i in range(width)]
     schema = T.StructType(
         [T.StructField("_file", T.StringType()), T.StructField("_row", T.LongType())]
@@ -91,8 +94,11 @@ def scan_workbooks(spark: SparkSession, paths, width: int, sheet: int = 0,
         # one file at a time, not of every file in its input batch.
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                out = [[path, number, *(cells + [None] * width)[:width]]
-                       for number, cells in read_sheet(bytes(content), sheet)]
+                out = []
+                for number, cells in read_sheet(bytes(content), sheet):
+                    if any(c is not None for c in cells[width:]):
+                        raise ValueError(f"row {number} of {path} has {len(cells)} cells, more than width={width}")
+                    out.append([path, number, *(cells + [None] * width)[:width]])
                 yield pd.DataFrame(out, columns=["_file", "_row", *names])
 
     ship_modules("civicframe.sources.workbooks")

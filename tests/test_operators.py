@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from civicframe.functions import split_columns
 from civicframe.operators.aggregate import (
     count_distinct_with_null, describe, group_median, group_sum, majority_value, ratio_of_sums, weighted_mean,
 )
@@ -108,6 +110,17 @@ def test_header_promotion_and_slices(spark):
     assert body.columns == ["_file", "_row", "district", "total_percent"]
     assert [r["district"] for r in body.orderBy("_row").collect()] == ["Harbor", "Note"]
     assert [r["_row"] for r in slice_rows(df, keep=(3, 5), drop=[(5, 5)]).orderBy("_row").collect()] == [1, 2]
+    again = df.withColumn("_file", F.lit("g"))
+    assert promote_header(df.union(again), "district").count() == 4
+    other = again.withColumn("c2", F.when(F.col("_row") == 3, "Total").otherwise(F.col("c2")))
+    with pytest.raises(ValueError, match="different headers"):
+        promote_header(df.union(other), "district")
+
+
+def test_separators_are_literal(spark):
+    df = spark.createDataFrame([("a|b.c",), (None,)], "v string")
+    assert [r["v"] for r in split_rows(df, "v", "|").collect()] == ["a", "b.c", None]
+    assert tuple(df.select(*split_columns("v", ".", ["x", "y", "z"])).first()) == ("a|b", "c", None)
 
 
 def test_extract_indicators_and_literal_codebook(spark):

@@ -6,6 +6,7 @@ import io
 import zipfile
 
 import pandas as pd
+import pytest
 
 from civicframe.sources.files import read_csv_result, scan_report, sink_csv
 from civicframe.sources.stata import scan_stata
@@ -64,6 +65,8 @@ def test_workbook_reader(spark, tmp_folder):
     df = scan_workbooks(spark, tmp_folder, width=4).orderBy("_file", "_row").collect()
     assert len(df) == 6
     assert [r["c4"] for r in df[:3]] == [None, "Total", "1,346"]
+    with pytest.raises(Exception, match="more than width=3"):
+        scan_workbooks(spark, tmp_folder, width=3).collect()
 
 
 def test_stata_reader_round_trip(spark, root_small, tmp_folder):
