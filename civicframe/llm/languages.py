@@ -3,6 +3,9 @@
 A word that the training texts hold counts with its log frequency in each
 language.  An unseen word is scored by its character n-grams instead: by the
 longest size of which the model knows any.
+
+Which language fits best says nothing about whether it fits.  That is judged by
+the mean log frequency of a text's three-letter runs, which doesn't grow with the length of the text.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ SAMPLE_PER_LANGUAGE = 4000
 WORDS_PER_LANGUAGE = 20_000
 GRAMS_PER_LANGUAGE = 10_000
 GRAM_SIZES = (5, 4, 3, 2, 1)
+#: Size of the runs that show whether a text is in its best language at all.
+RUN = 3
 #: Count given to what a language has not shown.
 UNSEEN = 0.1
 
@@ -34,10 +39,14 @@ _WORD = r"[A-Za-z\x{80}-\x{10FFFF}]+"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies by word or n-gram hash; ``tables`` holds one pair of keys and scores for words and each n-gram size."""
+    """Log frequencies by word or n-gram hash; ``tables`` holds one pair of keys and scores for words and each n-gram size.
+
+    ``scale`` has three log frequencies of runs for each language: of an unseen run, the mean in its letters drawn at random, and the mean in its texts.
+    """
 
     languages: tuple[str, ...]
     tables: tuple[tuple[np.ndarray, np.ndarray], ...]
+    scale: np.ndarray
 
     @staticmethod
     def _look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +80,29 @@ class LanguageModel:
         total = np.concatenate([np.zeros((1, value.shape[1])), np.cumsum(value, axis=0)])
         return total[firsts[1:]] - total[firsts[:-1]]
 
+    def fit(self, data: np.ndarray, bounds: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """How well each text fits the language with the given index: about 1 for its usual texts, about 0 for its letters in random order.
+
+        Words shorter than a run count only if they are unknown, as an unseen run, because many languages share the known ones.
+        """
+        data = lower(data)
+        starts, ends, firsts = words(data, bounds, _APART)
+        chars = np.concatenate([np.flatnonzero((data & 0xC0) != 0x80), [len(data)]])
+        first, last = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
+        text = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
+        count = np.maximum(last - first - RUN + 1, 0)
+        cuts = np.concatenate([[0], np.cumsum(count)])
+        at = np.arange(cuts[-1]) + np.repeat(first - cuts[:-1], count)
+        found, value = self._look_up(self.tables[1 + GRAM_SIZES.index(RUN)], hash_spans(data, chars[at], chars[at + RUN]))
+        of = np.repeat(text, count)
+        unseen, mixed, usual = self.scale[language].T
+        value = np.where(found, value[np.arange(len(of)), language[of]], unseen[of])
+        short = np.flatnonzero(count == 0)
+        strange = np.bincount(text[short[~self._look_up(self.tables[0], hash_spans(data, starts[short], ends[short]))[0]]], minlength=len(language))
+        runs = np.bincount(of, minlength=len(language)) + strange
+        mean = (np.bincount(of, value, len(language)) + strange * unseen) / np.maximum(runs, 1)
+        return np.where(runs > 0, (mean - mixed) / np.maximum(usual - mixed, 1e-9), 1.0)
+
 
 def _table(rows: list, languages: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the tokens and their log frequency in each language."""
@@ -89,6 +121,19 @@ def _table(rows: list, languages: tuple[str, ...]) -> tuple[np.ndarray, np.ndarr
     return hashes[order], np.log(counts / totals)[order]
 
 
+def _scale(rows: list, languages: tuple[str, ...]) -> np.ndarray:
+    """``LanguageModel.scale`` from the counts of letters and runs."""
+    out = []
+    for language in languages:
+        letters, runs = ({r["token"]: r["n"] / r["total"] for r in rows if r["lang"] == language and r["size"] == n} for n in (1, RUN))
+        total = max((r["total"] for r in rows if r["lang"] == language and r["size"] == RUN), default=0)
+        unseen = float(np.log(UNSEEN / (total + 1)))
+        above = {run: np.log(share) - unseen for run, share in runs.items()}
+        mixed = sum(gain * np.prod([letters.get(c, 0.0) for c in run]) for run, gain in above.items())
+        out.append((unseen, unseen + mixed, unseen + sum(gain * runs[run] for run, gain in above.items())))
+    return np.array(out).reshape(-1, 3)
+
+
 def fit_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit the model on the texts of ``docs`` with a non-null ``lang``.
 
@@ -112,14 +157,15 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Languag
     rows = (both.withColumn("rank", F.row_number().over(of.orderBy(F.desc("n"), "token"))).where(F.col("rank") <= most)
             .join(totals, ["lang", "size"]).select("lang", "size", "token", "n", "total").collect())
     languages = tuple(sorted({r["lang"] for r in rows}))
-    return LanguageModel(languages, tuple(_table([r for r in rows if r["size"] == n], languages) for n in (0, *GRAM_SIZES)))
+    return LanguageModel(languages, tuple(_table([r for r in rows if r["size"] == n], languages) for n in (0, *GRAM_SIZES)), _scale(rows, languages))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``lang_pred`` and ``score``, from the text alone.
+    """Per row of ``docs``: ``doc_id``, ``lang_pred``, ``score`` and ``fit``, from the text alone.
 
-    ``score`` is the share of the best language among all, from 0 to 1.  A null
-    text, one without a letter, or a model without languages gives ``und`` with score 0.
+    ``score`` is the share of the best language among all, from 0 to 1; it is near 1 for any long text.
+    ``fit`` tells whether the text is in that language: about 1 for its usual texts, about 0 for its letters in random
+    order, whatever the length.  A null text, one without a letter, or a model without languages gives ``und`` with score and fit 0.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,14 +175,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best = total.argmax(axis=1)
                 share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(row, len(best)) for c in batch.columns[:2]), pa.array(np.array(model.languages, object)[best], pa.string()), pa.array(share)],
-                    ["doc_id", "letters", "lang_pred", "score"])
+                    [*(c.slice(row, len(best)) for c in batch.columns[:2]), pa.array(np.array(model.languages, object)[best], pa.string()), pa.array(share),
+                     pa.array(model.fit(data, bounds, best))],
+                    ["doc_id", "letters", "lang_pred", "score", "fit"])
 
     texts = docs.select("doc_id", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"), "text")
     if not model.languages:
-        return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    found = texts.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, letters boolean, lang_pred string, score double")
-    return found.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise("und").alias("lang_pred"), F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))
+        return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"))
+    found = texts.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, letters boolean, lang_pred string, score double, fit double")
+    return found.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise("und").alias("lang_pred"), *(F.when(F.col("letters"), F.col(c)).otherwise(0.0).alias(c) for c in ("score", "fit")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -144,13 +191,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def documents_in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def documents_in_known_language(docs: DataFrame, least: float = 0.5, least_fit: float = 0.5) -> DataFrame:
     """``docs`` without texts in no recognised language, and without those whose best language has a share below ``least``.
 
+    Texts that fit their best language less than ``least_fit`` are in a language that no document is labelled with, or in none.
     Rows without a ``doc_id`` stay.
     """
     found = predict_languages(docs, fit_languages(docs))
-    return docs.join(found.where((F.col("lang_pred") == "und") | (F.col("score") < least)).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.where((F.col("lang_pred") == "und") | (F.col("score") < least) | (F.col("fit") < least_fit)).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -56,6 +56,18 @@ def test_languages_on_held_out_texts(spark):
     assert kept.columns == both.columns and kept.count() == len(rows)
 
 
+def test_long_texts_in_no_known_language_are_dropped(spark):
+    rng = random.Random(6)
+    words = {"en": "the of and school teacher reading this with house".split(), "fr": "le la et école professeur lecture cette avec maison été".split()}
+    rows = [(k, prose(rng, words[lang], 200), lang, None, None, None, None) for k, lang in enumerate(["en", "fr"] * 30)]
+    # a language without labelled texts, and letters in random order made up for the test
+    unknown = "koulun opettaja lukee kirjaa talossa jossa lapset oppivat uutta joka viikko".split()
+    rows += [(100, prose(rng, unknown, 300), None, None, None, None, None)]
+    rows += [(101 + k, " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(least, most))) for _ in range(300)), None, None, None, None, None) for k, (least, most) in enumerate([(2, 9), (1, 2)])]
+    kept = documents_in_known_language(spark.createDataFrame(rows, DOCS))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+
+
 def test_no_labelled_texts(spark):
     docs = spark.createDataFrame([(1, "some text", None, None, None, None, None)], DOCS)
     assert [r.lang_pred for r in predict_languages(docs, fit_languages(docs)).collect()] == ["und"]
