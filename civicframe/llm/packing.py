@@ -1,10 +1,9 @@
 """Best-fit packing of documents into training sequences, with conflicts.
 
 Documents go, longest first, into the fullest sequence that has room for them
-and no conflict.  A sequence never holds two copies of one document, nor two
-documents of one source lane.  Small sources have one lane; a source with a
-large share of the corpus has several, since keeping all of its documents apart would leave
-most sequences half empty.
+and no conflict.  A sequence never holds two near duplicates, nor two
+documents of one source lane.  A source has one lane, so that its documents all stay apart,
+unless it has more documents than there are sequences.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicframe.llm.near_documents import near_duplicates
 from civicframe.llm.pieces import encoder, piece_model
 from civicframe.llm.staging import saved
 from civicframe.llm.textarrays import hash_spans, lower, mix, slices, words
@@ -27,8 +27,8 @@ from civicframe.sources.tables import read_table, work_dir
 CAPACITY = 4096
 #: Documents are dealt by hash into blocks of about this size, and each block is packed by one task.
 BLOCK_DOCUMENTS = 8192
-#: A source that fills the share s of the corpus has about s times this number of lanes.
-SOURCE_LANES = 24
+#: A source with more documents than sequences has this many times the lanes that it needs at least, as exactly full lanes leave sequences half empty.
+SPARE_LANES = 2
 
 
 def measured(docs: DataFrame, model: str) -> DataFrame:
@@ -83,24 +83,28 @@ def best_fit(sizes: list[int], conflicts: list[tuple[int, ...]], capacity: int)
     return out
 
 
-def packed(docs: DataFrame, model: str, capacity: int = CAPACITY) -> DataFrame:
+def packed(docs: DataFrame, model: str, capacity: int = CAPACITY, groups: DataFrame | None = None) -> DataFrame:
     """Where each part of each document goes.
 
     Returns ``doc_id``, ``part`` (from 0), ``start`` and ``n_tokens`` of the part in
     its document's tokens, and ``sequence``.  A document longer than a sequence
     fills whole sequences and its rest is packed like any other document.  A null or empty
     text has one row with a null ``sequence``.  A null source is a source of its own.
-    Repeated rows are packed each.
+    Repeated rows are packed each.  ``groups`` has the ``component_id`` of each ``doc_id`` where near duplicates
+    are known; without it they are found here.  Rows without a group are kept apart from exact copies.
     """
     folder = work_dir(docs.sparkSession, "packing")
     lengths = saved(measured(docs, model), f"{folder}/lengths")
-    n = lengths.count()
-    blocks = max(1, -(-n // BLOCK_DOCUMENTS))
-    sources = lengths.groupBy("source").agg(F.count("*").alias("size")).select(
-        F.col("source").alias("_source"), F.ceil(F.col("size") * SOURCE_LANES / max(n, 1)).alias("lanes"))
+    groups = near_duplicates(docs) if groups is None else groups
+    groups = groups.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("component_id").cast("long").alias("component_id"))
+    rest = F.col("n_tokens") % capacity
+    n, tokens = lengths.agg(F.count("*"), F.coalesce(F.sum(rest), F.lit(0))).first()
+    blocks, sequences = max(1, -(-n // BLOCK_DOCUMENTS)), max(1, -(-tokens // capacity))
+    size = F.count_if(rest > 0)
+    sources = lengths.groupBy("source").agg(F.when(size <= sequences, 1).otherwise(F.ceil(size * SPARE_LANES / sequences)).alias("lanes")).withColumnRenamed("source", "_source")
     lane = F.xxhash64("source", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("lanes")))
-    dealt = (lengths.join(sources, F.equal_null("source", "_source"))
-             .select(F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(blocks)).alias("block"), "doc_id", "n_tokens", "cluster", lane.alias("lane"), (F.col("n_tokens") % capacity).alias("rest")))
+    dealt = (lengths.join(groups, "doc_id", "left").withColumn("cluster", F.coalesce("component_id", "cluster")).join(sources, F.equal_null("source", "_source"))
+             .select(F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(blocks)).alias("block"), "doc_id", "n_tokens", "cluster", lane.alias("lane"), rest.alias("rest")))
     schema = "doc_id long, part long, start long, n_tokens long, sequence long"
 
     def pack(block: int, rows: list[tuple]) -> pa.RecordBatch:

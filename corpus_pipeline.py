@@ -7,6 +7,7 @@ is written as Parquet and read again before the next one starts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicframe.llm.languages import documents_in_known_language
 from civicframe.llm.near_documents import one_of_each_group
@@ -39,8 +40,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign the remaining documents to training sequences."""
-    return packed(docs, piece_model())
+    """Assign the remaining documents to training sequences. Each is the only one left of its near duplicates."""
+    return packed(docs, piece_model(), groups=docs.select("doc_id", F.col("doc_id").alias("component_id")).distinct())
 
 
 STAGES = [

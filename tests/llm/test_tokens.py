@@ -52,6 +52,19 @@ def test_packing_places_every_token_once(spark):
     assert packed(docs.limit(0), piece_model()).count() == 0
 
 
+def test_near_copies_and_small_sources_stay_apart(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(500)]
+    text = [rng.choice(words) for _ in range(60)]
+    rows = [(k, " ".join(rng.choice(words) for _ in range(60)), f"s{k % 12}") for k in range(240)]
+    rows += [(300 + k, " ".join([*text, f"end{k}"]), f"t{k}") for k in range(12)]
+    out = packed(spark.createDataFrame(rows, "doc_id long, text string, source string"), piece_model(), capacity=2048).collect()
+    place = {r.doc_id: r.sequence for r in out}
+    assert len({place[300 + k] for k in range(12)}) == 12
+    for source in range(12):
+        assert len({place[k] for k in range(source, 240, 12)}) == 20
+
+
 def test_edited_counts_equal_a_full_count():
     own, rng = tokens(byte_ranks()), random.Random(1)
     bits = ["", " ", "  ", "a", "'s", " x", "\n", "   y", "12", "é!", "\n\n ", "they'll  go "]
