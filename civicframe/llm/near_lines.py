@@ -11,23 +11,23 @@ from civicframe.llm.near import Likeness, near_groups
 from civicframe.llm.staging import likely_in, saved
 from civicframe.sources.tables import read_table, work_dir
 
-#: Lines are near when 80% of their eight-character shingles agree.
+#: Lines are near when 80% of their eight-character shingles agree. A line of up to eight characters is one shingle, so only equal ones match.
 LINE_LIKENESS = Likeness(size=8, characters=True, bands=12)
-#: Shorter lines (blank ones, list marks, brackets) are part of a text's form and always stay.
-MIN_CHARS = 20
+#: Lines that are part of a text's form and always stay: blank ones, a few brackets or other signs, and list marks such as "12.", "1.2", "(a)" or "iv)".
+FORM = r"^(?:[^\p{L}\p{N}]{0,19}|[^\p{L}\p{N}]{0,3}(?:\d{1,3}(?:\.\d{1,2}){0,3}|[A-Za-z]|[ivxIVX]{1,5})[^\p{L}\p{N}]{0,3})$"
 
 
-def repeated_lines(docs: DataFrame, like: Likeness = LINE_LIKENESS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, like: Likeness = LINE_LIKENESS) -> DataFrame:
     """The lines to leave out: ``doc_id`` and ``line_no`` (from 0).
 
     Lines are what stands between line feeds.  A group holds all lines that can
     be reached over near-equal ones.  Its first line stays, by ``doc_id`` and
-    then by position; every other one is returned.  Rows with a null
+    then by position; every other one is returned.  Lines that match ``FORM`` are not compared.  Rows with a null
     ``doc_id`` or text have no lines here.
     """
     folder = work_dir(docs.sparkSession, "near_lines")
     lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-             .where(F.length("text") >= min_chars).withColumn("id", F.xxhash64("text")))
+             .where(~F.col("text").rlike(FORM)).withColumn("id", F.xxhash64("text")))
     groups = near_groups(lines.select("id", "text"), like, folder).where("id != component").select("id", "component")
     placed = saved(lines.select("doc_id", "line_no", "id").join(groups, "id", "left")
                    .select("doc_id", "line_no", F.coalesce("component", "id").alias("component")), f"{folder}/lines")
@@ -45,14 +45,14 @@ def _without(texts: pd.Series, drops: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def without_repeated_lines(docs: DataFrame, like: Likeness = LINE_LIKENESS, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, like: Likeness = LINE_LIKENESS) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, plus ``lines_removed``.
 
     Every row stays, with an empty text if all its lines repeat others.  Null
     texts stay null.  If ``docs`` has a column ``n_chars``, it is set to the new
     length where lines were cut.
     """
-    drops = (repeated_lines(docs, like, min_chars).distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("_drops")))
+    drops = (repeated_lines(docs, like).distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("_drops")))
     drops = saved(drops, f"{work_dir(docs.sparkSession, 'line_drops')}/drops")
     marked = likely_in(docs, "doc_id", drops.select("doc_id"))
     touched = marked.where("_likely").join(drops, "doc_id", "left")

@@ -71,12 +71,19 @@ def test_lines_keep_the_first_of_each_group(spark):
     line = "the council approved the new school budget on monday evening"
     rows = [(2, f"a short line\n{line}!\nsomething else entirely was written in this place"), (1, f"{line}\n\nshort\nshort"), (3, line), (4, None), (5, ""), (6, f"{line}\r")]
     out = {r.doc_id: r for r in without_repeated_lines(frame(spark, rows)).collect()}
-    assert out[1].text == rows[1][1] and out[1].lines_removed == 0
+    assert out[1].text == f"{line}\n\nshort" and out[1].lines_removed == 1
     assert out[2].text == "a short line\nsomething else entirely was written in this place"
     assert out[2].n_chars == len(out[2].text)
     assert (out[3].text, out[4].text, out[5].text, out[6].text) == ("", None, "", "")
 
 
+def test_short_lines_with_a_word_are_compared(spark):
+    form = "\n\n{\n}\n1.\n(a)\niv)\n- \n1.2"
+    rows = [(1, f"Read more\n学校は休みです。\nOk{form}"), (2, f"Read more\n学校は休みです。\nnew\nOk{form}"), (3, "Read less\nRead more\r")]
+    out = {r.doc_id: r for r in without_repeated_lines(frame(spark, rows)).collect()}
+    assert (out[1].text, out[2].text, out[3].text) == (rows[0][1], f"new{form}", "Read less\nRead more\r")
+
+
 def test_sketches_fill_every_coordinate_and_estimate_similarity():
     rng = np.random.default_rng(1)
     common = rng.integers(0, 1 << 63, 800, dtype=np.uint64)
