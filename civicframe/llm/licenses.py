@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicframe.sources.tables import read_table
 
 #: Texts without any of these words have no licence sentence.
-CUE = r"(?i)licen[cs]ed?\b|\breleased under\b|\bpermission\b|\bredistributions?\b|\bcopyright (?:notice|holder)|\bfree software\b|\bpublic domain\b|spdx"
+CUE = r"(?i)licen[cs]ed?\b|\bpermission\b|\bredistributions?\b|\bcopyright (?:notice|holder)|\bfree software\b|\bpublic domain\b|spdx|\b(?:released|distributed|available|published|provided)[^a-z0-9]+under\b"
 
 #: Known sentences of licence texts and notices, normalised, with their identifiers.
 SENTENCES = {
@@ -25,14 +25,20 @@ SENTENCES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl-free": "this program is free software",
     "gpl-3-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-2-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl-either-3": "either version 3 of the license or at your option any later version",
+    "gpl-either-2": "either version 2 of the license or at your option any later version",
     "apache-comply": "you may not use this file except in compliance with the license",
     "public-domain": "this is free and unencumbered software released into the public domain",
 }
 
+#: The end of the sentence "bsd-names", which starts with any holder's name; a name such as "Example Inc." ends a sentence of its own.
+BSD_NAMES = (r"\bnor the names of (?:(?:its|their|the|any|other) )*contributors may be used to endorse or promote products derived from this software "
+             r"without specific prior written permission$")
+
 #: How sentences name a licence after an opening such as "licensed under", normalised and without "the" and "version".
 NAMES = {
     "Apache-2.0": ["apache license 2.0", "apache 2.0", "apache software license 2.0", "apache 2.0 license"],
@@ -61,8 +67,8 @@ RULES = [
     ("BSD-3-Clause", "bsd-grant,bsd-source,bsd-binary,bsd-names,"),
     ("BSD-2-Clause", "bsd-grant,bsd-source,bsd-binary,"),
     ("ISC", "isc-grant,"),
-    ("GPL-3.0-or-later", "(?:gpl-free,)?gpl-3-later,"),
-    ("GPL-2.0-or-later", "(?:gpl-free,)?gpl-2-later,"),
+    ("GPL-3.0-or-later", "(?:gpl-free,)?(?:gpl-3-later|gpl-terms,gpl-either-3),"),
+    ("GPL-2.0-or-later", "(?:gpl-free,)?(?:gpl-2-later|gpl-terms,gpl-either-2),"),
     ("Unlicense", "public-domain,"),
     ("Apache-2.0", "named:Apache-2\\.0,(?:apache-comply,)?"),
     *((name, f"named:{name.replace('.', chr(92) + '.')},") for name in NAMES if name != "Apache-2.0"),
@@ -85,7 +91,7 @@ def _identifier(sentence: Column) -> Column:
     names = F.create_map(*(F.lit(x) for name, forms in NAMES.items() for form in forms for x in (form, f"named:{name}")))
     subject = F.regexp_replace(F.regexp_replace(sentence, _OPENING, "@"), r" (?:version|v) ?(?=\d)| the license$", " ")
     named = F.when(subject.startswith("@"), F.try_element_at(names, F.trim(F.regexp_replace(F.substring(subject, 2, 1 << 30), " +", " "))))
-    return F.coalesce(F.try_element_at(known, sentence), named)
+    return F.coalesce(F.try_element_at(known, sentence), F.when(sentence.rlike(BSD_NAMES), F.lit("bsd-names")), named)
 
 
 def _identified(sentences: Column) -> Column:

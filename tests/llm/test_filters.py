@@ -85,6 +85,36 @@ copies or substantial portions of the Software.
 """
 
 
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+"""
+
+BSD_3 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_original_wording_of_licenses(spark):
+    verbs = ["licensed", "released", "distributed", "available", "published", "provided"]
+    cases = [(f"This text is {verb} under CC BY 4.0.", ["CC-BY-4.0"]) for verb in verbs]
+    cases += [(GPL_2, ["GPL-2.0-or-later"]), (GPL_2.replace("version 2", "version 3"), ["GPL-3.0-or-later"])]
+    cases += [(BSD_3.format(name), ["BSD-3-Clause"]) for name in ("the copyright holder", "the University", "Example Inc.")]
+    cases += [(BSD_3.split("3.")[0], ["BSD-2-Clause"])]
+    out = {r.doc_id: r.licenses for r in license_scan(spark.createDataFrame(list(enumerate(t for t, _ in cases)), "doc_id long, text string")).collect()}
+    assert [out[k] for k in range(len(cases))] == [names for _, names in cases]
+
+
 def test_licenses(spark):
     cases = [
         ("Some prose.\nThis work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], 0),
