@@ -103,7 +103,7 @@ def report_data_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
         "file_name",
         "header_line",
         F.size("header").alias("_width"),
-        F.transform(F.slice("header", 5, F.size("header") - 4), lambda h: tidy_text(h)).alias("categories"),
+        F.transform(F.slice("header", 5, F.size("header") - 4), lambda h: F.regexp_replace(h, r"^\s+|\s+$", "")).alias("categories"),
         F.explode(F.sequence(F.lit(0), F.lit(header_salts - 1))).alias("_salt"),
     )
     cells = F.col("cells")
@@ -482,6 +482,17 @@ def _data_lines(spark: SparkSession, root: str, kind: str | None = None) -> Data
     return report_data_lines(report_lines_of(read_table(spark, root, "report_lines"), kind))
 
 
+def report_files_ingested(lines: DataFrame, folder: str) -> DataFrame:
+    """Clean report files as the file readers return them (``file_name, line_no, cells``) into typed long rows.
+
+    The parsed lines are written to ``folder`` first, because cleaning reads
+    them more than once.  Null cells count as blank.
+    """
+    cells = F.transform("cells", lambda c: F.coalesce(c, F.lit("")))
+    lines.select("file_name", "line_no", cells.alias("cells")).write.parquet(f"{folder}/lines")
+    return report_ingest_frame(report_data_lines(lines.sparkSession.read.parquet(f"{folder}/lines")))
+
+
 def report_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed long report rows, written partitioned by kind and year and read back."""
     out = work_dir(spark, "report_ingest")

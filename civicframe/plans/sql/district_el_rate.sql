@@ -18,7 +18,7 @@ idx AS (SELECT *, unnest(range(5, len(cells) + 1)) AS i FROM kept),
 ingest AS (
   SELECT file_name, line_no, split_part(file_name, '_', 1) AS kind, TRY_CAST(split_part(file_name, '_', 3) AS INT) AS year_start,
          district_code, district_name, NULLIF(trim(regexp_replace(cells[4], '\s+', ' ', 'g')), '') AS school_code, trim(regexp_replace(cells[3], '\s+', ' ', 'g')) AS school_name,
-         trim(regexp_replace(header[i], '\s+', ' ', 'g')) AS category, (CASE WHEN regexp_matches(trim(replace(cells[i], ',', '')), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(replace(cells[i], ',', '')) AS BIGINT) END) AS count, COALESCE(trim(cells[i]) = '*', false) AS suppressed, i
+         regexp_replace(header[i], '^\s+|\s+$', '', 'g') AS category, (CASE WHEN regexp_matches(trim(replace(cells[i], ',', '')), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(replace(cells[i], ',', '')) AS BIGINT) END) AS count, COALESCE(trim(cells[i]) = '*', false) AS suppressed, i
   FROM idx),
 lvl AS (SELECT file_name, line_no, any_value(kind) AS kind, any_value(year_start) AS year_start, any_value(district_code) AS district_code,
                any_value(school_code) AS school_code,

@@ -3,16 +3,18 @@
 from civicframe.sources.files import (
     scan_csv,
     scan_delimited,
-    scan_report,
     sink_csv,
 )
+from civicframe.sources.records import positional, scan_records, scan_workbooks
 from civicframe.sources.tables import read_table, work_dir
 
 __all__ = [
+    "positional",
     "read_table",
     "scan_csv",
     "scan_delimited",
-    "scan_report",
+    "scan_records",
+    "scan_workbooks",
     "sink_csv",
     "work_dir",
 ]

@@ -1,11 +1,10 @@
-"""CSV, delimited and report-export readers, and the CSV sink."""
+"""CSV and delimited readers, and the CSV sink. Reports of any shape are read by :mod:`civicframe.sources.records`."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -34,28 +33,6 @@ def scan_delimited(spark: SparkSession, paths, sep: str = "|", schema=None) -> D
     return reader.csv(paths)
 
 
-def scan_report(spark: SparkSession, paths, width: int) -> DataFrame:
-    """Read ragged report exports as positional string columns ``c1..c<width>``.
-
-    Cells may hold line breaks, so each file is parsed whole (``multiLine``);
-    the row order is kept as ``_row`` (1-based per file) and the source as
-    ``_file``.  Blank lines are skipped by the CSV reader.
-    """
-    schema = T.StructType([T.StructField(f"c{i + 1}", T.StringType()) for i in range(width)])
-    df = (
-        spark.read.option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(paths)
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    w = Window.partitionBy("_file").orderBy("_seq")
-    return df.withColumn("_row", F.row_number().over(w)).drop("_seq")
-
-
 def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with a CSV folder: header, ``NA`` for missing, no row numbers.
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
+import csv
+import random
 
 import pandas as pd
 import pytest
 
-from civicframe.sources.files import read_csv_result, scan_report, sink_csv
+from civicframe.sources.files import read_csv_result, sink_csv
+from civicframe.sources.records import positional, scan_records, scan_workbooks
 from civicframe.sources.stata import scan_stata
 from civicframe.sources.tables import read_table
-from civicframe.sources.workbooks import read_sheet, scan_workbooks
 from civicframe.streaming.survey_intake import DEFAULT_ITEMS, response_schema
 from oracle import rows
 
@@ -27,46 +27,51 @@ def test_csv_sink_round_trip_keeps_nulls_and_spaces(spark, root_small, tmp_folde
     assert "NA" in text
 
 
-def _workbook(rows_: list[list[str]], shared: bool) -> bytes:
-    strings = sorted({v for r in rows_ for v in r if v})
-    index = {s: i for i, s in enumerate(strings)}
-    body = []
-    for i, r in enumerate(rows_, start=1):
-        cells = []
-        for j, v in enumerate(r):
-            if v is None:
-                continue
-            ref = f"{chr(ord('A') + j)}{i}"
-            if shared:
-                cells.append(f'<c r="{ref}" t="s"><v>{index[v]}</v></c>')
-            else:
-                cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{v}</t></is></c>')
-        body.append(f'<row r="{i}">{"".join(cells)}</row>')
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId7" Target="worksheets/data.xml" Type="x"/></Relationships>')
-        z.writestr("xl/worksheets/data.xml", f"<worksheet {ns}><sheetData>{''.join(body)}</sheetData></worksheet>")
-        if shared:
-            si = "".join(f"<si><t>{s}</t></si>" for s in strings)
-            z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{si}</sst>")
-    return buf.getvalue()
+def test_records_of_any_width_in_small_pieces(spark, tmp_folder):
+    rng = random.Random(1)
+    cells = ["", "a", "x,y", 'q"q', '"', "l\nm", '"\n"', " z ", "\n\n", '="0010011"', "é"]
+    written = [[rng.choice(cells) for _ in range(rng.randint(1, 30))] for _ in range(500)]
+    for name in ("one.csv", "two more+.csv"):
+        with open(f"{tmp_folder}/{name}", "w", newline="", encoding="utf-8") as fh:
+            csv.writer(fh, lineterminator="\n").writerows(written)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")  # many splits, some of which begin inside quotes
+    try:
+        got = scan_records(spark, tmp_folder, piece_lines=40).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name in ("one.csv", "two more+.csv"):
+        of = sorted((r for r in got if r.file_name == name), key=lambda r: r.line_no)
+        assert [r.line_no for r in of] == list(range(1, 501))
+        assert [r.cells for r in of] == written
 
 
-def test_workbook_reader(spark, tmp_folder):
-    grid = [["Title"], ["District", "Code", None, "Total"], ["Harbor", '="001"', "x", "1,346"]]
-    assert read_sheet(_workbook(grid, shared=True)) == [
-        (1, ["Title"]), (2, ["District", "Code", None, "Total"]), (3, ["Harbor", '="001"', "x", "1,346"])
-    ]
-    for k, shared in enumerate((True, False)):
-        with open(f"{tmp_folder}/book{k}.xlsx", "wb") as fh:
-            fh.write(_workbook(grid, shared))
-    df = scan_workbooks(spark, tmp_folder, width=4).orderBy("_file", "_row").collect()
-    assert len(df) == 6
-    assert [r["c4"] for r in df[:3]] == [None, "Total", "1,346"]
-    with pytest.raises(Exception, match="more than width=3"):
-        scan_workbooks(spark, tmp_folder, width=3).collect()
+def test_records_of_a_raw_export(spark, tmp_folder):
+    # Made-up report export for the test.
+    text = '\ufeffEnrollment report\r\n\r\nDistrict,Code,Total\r\n"Harbor\nCity",="0010011","1,346"\r\n,,12\r\n"a"b,c"d"\r\n'
+    with open(f"{tmp_folder}/r.csv", "w", newline="", encoding="utf-8") as fh:
+        fh.write(text)
+    records = scan_records(spark, f"{tmp_folder}/r.csv")
+    assert [r.cells for r in records.orderBy("line_no").collect()] == [
+        ["Enrollment report"], [""], ["District", "Code", "Total"], ["Harbor\nCity", '="0010011"', "1,346"], ["", "", "12"], ['"a"b', 'c"d"']]
+    table = positional(records, 3).orderBy("_row").collect()
+    assert (table[3]._file, table[3]._row, table[3].c1, table[3].c3, table[0].c2) == ("r.csv", 4, "Harbor\nCity", "1,346", None)
+    with pytest.raises(Exception, match="more than 2 cells in r.csv, record"):
+        positional(records, 2).collect()
+
+
+def test_workbook_rows_keep_their_places(spark, tmp_folder):
+    # Made-up workbook for the test.
+    rows_ = ('<Row><Cell><Data ss:Type="String">Title</Data></Cell></Row>'
+             '<Row ss:Index="4"><Cell ss:Index="2"><Data ss:Type="String"> a&#10;b &amp; </Data></Cell><Cell/><Cell><Data ss:Type="Number">12</Data></Cell></Row>'
+             '<Row></Row>\n<Row><Cell><Data ss:Type="String">="001"</Data></Cell></Row>')
+    for k in range(2):
+        with open(f"{tmp_folder}/book{k}.xml", "w") as fh:
+            fh.write('<?xml version="1.0"?><Workbook xmlns="urn:schemas-microsoft-com:office:spreadsheet" xmlns:ss="urn:schemas-microsoft-com:office:spreadsheet">'
+                     f'<Worksheet ss:Name="S"><Table>{rows_}</Table></Worksheet></Workbook>')
+    got = scan_workbooks(spark, tmp_folder).orderBy("file_name", "line_no").collect()
+    assert [(r.file_name, r.line_no, r.cells) for r in got] == [
+        (f"book{k}.xml", n, c) for k in range(2) for n, c in [(1, ["Title"]), (4, [None, " a\nb & ", None, "12"]), (5, []), (6, ['="001"'])]]
 
 
 def test_stata_reader_round_trip(spark, root_small, tmp_folder):
@@ -84,13 +89,3 @@ def test_stata_reader_round_trip(spark, root_small, tmp_folder):
         expected[c] = pd.to_datetime(expected[c]).dt.tz_localize(None).dt.floor("ms")
         back[c] = pd.to_datetime(back[c]).dt.tz_localize(None)
     assert rows(back, 6) == rows(expected[back.columns], 6)
-
-
-def test_report_scan_keeps_row_order_and_multiline_cells(spark, tmp_folder):
-    # Made-up report export for the test.
-    text = 'Enrollment report\r\n\r\nDistrict,Code,Total\r\n"Harbor\nCity",="0010011","1,346"\r\n,,12\r\n'
-    with open(f"{tmp_folder}/r.csv", "w", newline="") as fh:
-        fh.write(text)
-    got = scan_report(spark, f"{tmp_folder}/r.csv", width=3).orderBy("_row").collect()
-    assert [r["_row"] for r in got] == [1, 2, 3, 4]
-    assert got[2]["c1"] == "Harbor\nCity" and got[2]["c3"] == "1,346"
