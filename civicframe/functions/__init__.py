@@ -29,6 +29,7 @@ from civicframe.functions.rows import row_max, row_null_count, row_sum
 from civicframe.functions.text import (
     concat_label,
     normalize_name,
+    plain_name,
     snake_name,
     snake_name_column,
     split_columns,
@@ -54,6 +55,7 @@ __all__ = [
     "parse_count",
     "parse_grade",
     "parse_number",
+    "plain_name",
     "range_midpoint",
     "ratio",
     "recode",

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,30 @@ def normalize_name(c) -> Column:
     return F.lower(tidy_text(c))
 
 
+def _accents() -> tuple[str, str]:
+    """Accented characters beside their plain ones, then the marks that accents are written with, which have none."""
+    found = [(c, unicodedata.normalize("NFD", c)) for c in map(chr, range(0x80, 0x2000))]
+    letters = {c: d[0] for c, d in found if len(d) > 1 and all(map(unicodedata.combining, d[1:]))}
+    marks = [c for c in map(chr, range(0x300, 0x370))]
+    return "".join([*letters, *marks]), "".join(letters.values())
+
+
+_ACCENTED, _PLAIN = _accents()
+
+
+def plain_name(c, words: Mapping[str, str] | None = None) -> Column:
+    """A name without what varies when it is typed: case, accents, punctuation and spacing.
+
+    ``words`` spells out abbreviations.  A name without letters or digits is null.
+    """
+    letters = F.translate(F.lower(as_col(c)), _ACCENTED, _PLAIN)
+    text = F.trim(F.regexp_replace(letters, r"[^\p{L}\p{Nd}]+", " "))
+    if words:
+        spelt = F.create_map(*[F.lit(x) for pair in words.items() for x in pair])
+        text = F.array_join(F.transform(F.split(text, " "), lambda w: F.coalesce(F.try_element_at(spelt, w), w)), " ")
+    return F.nullif(text, F.lit(""))
+
+
 def concat_label(parts: Sequence, sep: str = " ", skip_nulls: bool = True) -> Column:
     """Join Columns and literal values into a label; without ``skip_nulls`` a null is ``NA``."""
     cols = []

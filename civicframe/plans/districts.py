@@ -7,10 +7,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.functions import normalize_name, ratio, recode, split_geography
+from civicframe.functions import normalize_name, plain_name, ratio, recode, split_geography
 from civicframe.operators.aggregate import majority_value
 from civicframe.operators.reshape import split_rows
-from civicframe.sources.tables import read_table
+from civicframe.operators.similar import nearest_names
+from civicframe.sources.tables import read_table, work_dir
 
 # Published organisation types (trimmed, case-folded) and their short district type.
 DISTRICT_TYPES = {
@@ -167,10 +168,41 @@ def attach_leaders_frame(districts: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+#: Short forms in typed district names.
+ABBREVIATIONS = {"sd": "school district", "ps": "public schools", "sch": "school", "dist": "district", "reg": "regional"}
+
+
+def name_crosswalk_frame(contacts: DataFrame, districts: DataFrame, most: int = 2) -> DataFrame:
+    """The roster district that each contact's typed name means, allowing ``most`` typing errors.
+
+    ``status`` is ``exact`` or ``close`` when one district of the state is nearest,
+    ``ambiguous`` when several are, and ``none`` when no name is near enough.
+    """
+    plain = lambda df: df.withColumn("plain", plain_name("district_name", ABBREVIATIONS))
+    typed, roster = plain(contacts.select("contact_id", "state", "district_name")), plain(districts.select("state", "district_code", "district_name"))
+    meant = (nearest_names(typed, roster, by="state", name="plain", most=most)
+             .join(roster.select("state", F.col("plain").alias("known_name"), "district_code"), ["state", "known_name"])
+             .groupBy("state", "plain").agg(F.min("distance").alias("distance"), F.count("*").alias("n_districts"), F.min("district_code").alias("district_code")))
+    n = F.coalesce("n_districts", F.lit(0))
+    return typed.join(meant, ["state", "plain"], "left").select(
+        "contact_id", "distance", n.cast("long").alias("n_districts"), F.when(n == 1, F.col("district_code")).alias("district_code"),
+        F.when(n == 0, "none").when(n > 1, "ambiguous").when(F.col("distance") == 0, "exact").otherwise("close").alias("status"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables.
 
 
+def district_name_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """District code of every name in the contact list; names that need a look by hand go to a ``review`` table too."""
+    out = work_dir(spark, "district_name_crosswalk")
+    contacts = read_table(spark, root, "contact_list")
+    name_crosswalk_frame(contacts, read_table(spark, root, "districts")).write.parquet(f"{out}/crosswalk")
+    found = spark.read.parquet(f"{out}/crosswalk")
+    found.where("district_code is null").join(contacts, "contact_id").write.parquet(f"{out}/review")
+    return found
+
+
 def district_type(spark: SparkSession, root: str) -> DataFrame:
     return district_type_frame(read_table(spark, root, "districts"))
 

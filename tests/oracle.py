@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = [
     "districts", "schools", "report_lines", "indicators", "assessments", "language_extract", "language_fields",
     "leaders", "survey_responses", "survey_items", "grade_spans", "locales",
+    "contact_list", "corrections", "report_deliveries", "extract_lines",
 ]
 
 
