@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from civicframe.plans.assessments import proficiency_from_ranges_frame
 from civicframe.plans import survey
 from civicframe.sources.files import read_csv_result
 
@@ -17,3 +20,14 @@ def test_report_tables_equal_standalone_jobs(spark, root_small, report, tables):
         written = read_csv_result(spark, index[name][1], alone.schema)
         assert index[name][0] == alone.count()
         assert written.exceptAll(alone).count() == 0 and alone.exceptAll(written).count() == 0, name
+
+
+def test_ties_of_ranged_proficiency_go_to_the_even_hundredth(spark):
+    # By hand: 8 x 100% at 62.5% is 0.625, so 0.62. 10 x 50% at 30% and 20 x 25% at 45% are 3.75 of 10, so 0.38. 16 x 100% at 12.5% is 0.125, so 0.12.
+    rows = [(1, "Math", "11", "5 - 11", "100%", "62.5%"), (1, "ELA", "04", "8 - 12", "50%", "30%"), (2, "ELA", "05", "15 - 25", "25%", "45%"), (2, "Science", "08", "15 - 17", "100%", "12.5%"),
+            (2, "Science", "08", "15 - 17", "*", "12.5%"), (1, "Science", "11", "1 - 3", "*", "50%")]
+    scores = spark.createDataFrame(rows, "district_code long, subject string, grade string, students_tested string, participation string, proficient_percent string")
+    scores = scores.withColumns({"subgroup": F.lit("All Students"), "level_of_data": F.lit("District")})
+    units = spark.createDataFrame([(1, 7), (2, 7)], "district_code long, parent_unit long")
+    got = {(r.subject, r.band): (r.tested, r.proficient, r.pct_proficient) for r in proficiency_from_ranges_frame(scores, units).collect()}
+    assert got == {("Math", "9_12"): (8.0, 5.0, 0.62), ("ELA", "3_8"): (10.0, 3.75, 0.38), ("Science", "3_8"): (16.0, 2.0, 0.12), ("Science", "9_12"): (None, None, None)}
