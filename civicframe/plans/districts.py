@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicframe.functions import normalize_name, plain_name, ratio, recode, split_geography
 from civicframe.operators.aggregate import majority_value
+from civicframe.operators.columns import promote_headers
 from civicframe.operators.reshape import split_rows
 from civicframe.operators.similar import nearest_names
 from civicframe.sources.tables import read_table, work_dir
@@ -91,6 +92,37 @@ def language_table_frame(extract: DataFrame, fields: DataFrame) -> DataFrame:
     return cleaned.select(district.alias("district"), state.alias("state"), *rest)
 
 
+#: Labelled fields of the census extract: the whole number, then the shares.
+LANGUAGE_VALUES = ["total_pop", "pct_englishonly", "pct_spanish", "pct_indoeuropean", "pct_asianpacific", "pct_otherlang"]
+
+
+def language_lines_frame(lines: DataFrame, fields: DataFrame, sep: str = "|") -> DataFrame:
+    """Home-language values of extract files as they were delivered, one row per line with data.
+
+    ``lines`` has ``path, file_name, line_no, line``.  Releases name and order their columns differently, and a file may
+    hold several headers; a line is read by the nearest header above it.  ``status`` says why a line can't be used:
+    ``no header``, another number of ``fields`` than the header, or a ``number`` that is none.  Such a line has no values.
+    ``line`` stays as it was.
+    """
+    labels = {r["field"]: r["label"] for r in fields.where("label is not null").select("field", "label").collect()}  # a fixed table
+    tidy = lambda c: F.regexp_replace(F.replace(c, F.lit("\ufeff"), F.lit("")), r"^\s+|\s+$", "")
+    cells = lines.withColumn("cells", F.transform(F.split("line", re.escape(sep), -1), tidy)).where((F.size("cells") > 1) | (F.get("cells", F.lit(0)) != ""))
+    label = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair])
+    named = promote_headers(cells, F.lower(F.get("cells", F.lit(0))) == "geoid", names=lambda c: F.regexp_replace(F.lower(c), "_(est|moe|pct)$", "$1"))
+    labelled = F.transform("names", lambda n: F.try_element_at(label, n))
+    value = lambda name: F.nullif(F.get("cells", (F.array_position("labels", name) - 1).cast("int")), F.lit(""))
+    raw = named.withColumn("labels", labelled).withColumns({name: value(name) for name in ["geography", *LANGUAGE_VALUES]})
+    patterns = {name: r"^[+-]?\d+$" if name == "total_pop" else r"^[+-]?(\d+(\.\d*)?|\.\d+)$" for name in LANGUAGE_VALUES}
+    odd = F.exists(F.array(*(~F.coalesce(F.col(name).rlike(p), F.lit(True)) for name, p in patterns.items())), lambda x: x)
+    status = F.when(F.col("names").isNull(), "no header").when(F.size("names") != F.size("cells"), "fields").when(odd, "number").otherwise("ok")
+    ok = raw.withColumn("status", status)
+    number = lambda name: F.col(name).try_cast("long" if name == "total_pop" else "double")
+    kept = lambda c: F.when(F.col("status") == "ok", c)
+    district, state = split_geography(F.col("geography"))
+    return ok.select("file_name", "line_no", "status", kept(district).alias("district"), kept(state).alias("state"),
+                     *(kept(F.nullif(number(name), F.lit(NOT_AVAILABLE))).alias(name) for name in LANGUAGE_VALUES), "line")
+
+
 def parent_language_shares_frame(extract: DataFrame, districts: DataFrame) -> DataFrame:
     """Mean English-only and Spanish shares over each unit's districts.
 

@@ -5,7 +5,7 @@ from civicframe.sources.files import (
     scan_delimited,
     sink_csv,
 )
-from civicframe.sources.records import positional, scan_records, scan_workbooks
+from civicframe.sources.records import positional, scan_lines, scan_records, scan_workbooks
 from civicframe.sources.tables import read_table, work_dir
 
 __all__ = [
@@ -13,6 +13,7 @@ __all__ = [
     "read_table",
     "scan_csv",
     "scan_delimited",
+    "scan_lines",
     "scan_records",
     "scan_workbooks",
     "sink_csv",

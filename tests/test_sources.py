@@ -7,9 +7,12 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from civicframe.operators.columns import promote_headers
+from civicframe.plans.districts import language_lines_frame
 from civicframe.sources.files import read_csv_result, sink_csv
-from civicframe.sources.records import positional, scan_records, scan_workbooks
+from civicframe.sources.records import positional, scan_lines, scan_records, scan_workbooks
 from civicframe.sources.stata import scan_stata
 from civicframe.sources.tables import read_table
 from civicframe.streaming.survey_intake import DEFAULT_ITEMS, response_schema
@@ -89,3 +92,39 @@ def test_stata_reader_round_trip(spark, root_small, tmp_folder):
         expected[c] = pd.to_datetime(expected[c]).dt.tz_localize(None).dt.floor("ms")
         back[c] = pd.to_datetime(back[c]).dt.tz_localize(None)
     assert rows(back, 6) == rows(expected[back.columns], 6)
+
+
+def test_lines_keep_their_numbers_in_small_pieces(spark, tmp_folder):
+    written = [f"line {k}|{'x' * (k % 37)}" if k % 5 else "" for k in range(700)]
+    with open(f"{tmp_folder}/a.txt", "w") as fh:
+        fh.write("\n".join(written) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        got = scan_lines(spark, tmp_folder, piece_lines=30).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.file_name, r.line_no, r.line) for r in got] == [("a.txt", n, line) for n, line in enumerate(written, 1)]
+
+
+def test_files_with_different_headers_load_together(spark):
+    rows_ = [("a", 1, ["early"]), ("a", 2, ["Id", "x", "X"]), ("a", 3, ["1", "2", "3", "4"]), ("a", 4, ["id", "y"]), ("a", 5, ["5", None]), ("b", 1, ["ID", None, "z"]), ("b", 9, ["6"]), ("b", 10, ["7", "8", "9"])]
+    records = spark.createDataFrame(rows_, "path string, line_no long, cells array<string>")
+    for size in (1 << 17, 2):
+        out = promote_headers(records, F.lower(F.get("cells", F.lit(0))) == "id", bucket_rows=size).orderBy("path", "line_no").collect()
+        assert [(r.path, r.line_no, r.record) for r in out] == [
+            ("a", 1, {"cell_1": "early"}), ("a", 3, {"id": "1", "x": "2", "x_2": "3", "cell_4": "4"}), ("a", 5, {"id": "5", "y": None}),
+            ("b", 9, {"id": "6"}), ("b", 10, {"id": "7", "cell_2": "8", "z": "9"})]
+        assert out[0].names is None and out[1].names == ["id", "x", "x"]
+
+
+def test_each_damaged_extract_line_has_a_reason(spark):
+    # Made-up extract lines for the test.
+    lines = ["1|Harbor, CT|5", "GeoId|Geography|Total_Est|Spanish_Pct", "2|Harbor City, CT|1200|12.5\r", " ", "3|Quarry, NH|-888888888|", "4|Mill, VT|1,200|3", "5|Mill, VT|7", "6|Mill, VT|7|(X)", "geoid|Total_Est|Geography", "7|30|Birch, ME"]
+    frame = spark.createDataFrame([("p", "f.txt", n, line) for n, line in enumerate(lines, 1)], "path string, file_name string, line_no long, line string")
+    fields = spark.createDataFrame([("geography", "geography"), ("totalest", "total_pop"), ("spanishpct", "pct_spanish"), ("geoid", None)], "field string, label string")
+    got = language_lines_frame(frame, fields).orderBy("line_no").collect()
+    assert [(r.line_no, r.status, r.district, r.state, r.total_pop, r.pct_spanish) for r in got] == [
+        (1, "no header", None, None, None, None), (3, "ok", "Harbor City", "CT", 1200, 12.5), (5, "ok", "Quarry", "NH", None, None), (6, "number", None, None, None, None),
+        (7, "fields", None, None, None, None), (8, "number", None, None, None, None), (10, "ok", "Birch", "ME", 30, None)]
+    assert got[1].line == "2|Harbor City, CT|1200|12.5\r"
