@@ -49,32 +49,30 @@ class PieceEncoder:
         if any(MARK in p.lstrip(MARK) for p in self.ids) or any("\n" in p for p in self.ids):
             raise ValueError("this vocabulary has pieces that cross the start of a word or a line")
         self.words = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-        self.known: dict[str, list[int]] = {}
-        #: Words that the library encodes in another way; their ids are the library's.
-        self.corrected: set[str] = set()
+        self.known: dict[str, tuple[int, ...]] = {}  # tuples, which Python's garbage collector soon leaves alone
+        #: Words that the library encodes in another way.
+        self.disputed: set[str] = set()
         self.line_end = self.library.encode("\n")
         self.sizes: dict[str, int] = {}
 
     def word(self, word: str) -> list[int]:
         """Piece ids of one word, by merging adjacent symbols in the order of their score."""
-        out: list[int] = []
-        for s in self._merged_short(word) if len(word) <= SHORT_WORD else self._merged_long(word):
-            i = self.ids.get(s)
-            if i is None:
-                out.extend([self.bytes[b] for b in s.encode()])
-            else:
-                out.append(i)
+        symbols = self._merged_short(word) if len(word) <= SHORT_WORD else self._merged_long(word)
+        out = list(map(self.ids.get, symbols))
+        if None in out:  # a character without a piece is spelt in bytes
+            out = [i for s, known in zip(symbols, out) for i in ([self.bytes[b] for b in s.encode()] if known is None else [known])]
         return out
 
     def _merged_short(self, word: str) -> list[str]:
         """Merge with the agenda in the order of the word: finding the best of a few pairs is cheaper than keeping them sorted."""
         cost, symbols = self.costs.get, list(word)
-        agenda = [cost(word[k : k + 2], NO_PIECE) for k in range(len(word) - 1)]
-        while agenda and (best := min(agenda)) != NO_PIECE:
+        agenda = [cost(a + b, NO_PIECE) for a, b in zip(word, word[1:])]
+        agenda.append(NO_PIECE)  # what follows the last symbol
+        while (best := min(agenda)) != NO_PIECE:
             k = agenda.index(best)
             del agenda[k]
             symbols[k] = piece = symbols[k] + symbols.pop(k + 1)
-            if k < len(agenda):
+            if k + 1 < len(symbols):
                 agenda[k] = cost(piece + symbols[k + 1], NO_PIECE)
             if k:
                 agenda[k - 1] = cost(symbols[k - 1] + piece, NO_PIECE)
@@ -103,23 +101,23 @@ class PieceEncoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode words and compare them with what the library makes of them on a line of their own."""
-        new = list(words - self.known.keys())
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
-            self.corrected.clear()
+            self.disputed.clear()
             new = list(words)
         for word, checked in zip(new, self.library.encode(["\n" + w.replace(MARK, " ") for w in new], num_threads=1)):
             ids, checked = self.word(word), checked[len(self.line_end):]
             if ids != checked:
-                self.corrected.add(word)
-            self.known[word] = checked
+                self.disputed.add(word)
+            self.known[word] = tuple(ids)
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], bool]]:
         """Piece ids of whole texts, without begin or end ids, and whether the library agreed on every word."""
         found = [self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         self.learn({w for part in found for w in part})
-        known, corrected = self.known, self.corrected
-        return [(list(chain.from_iterable(map(known.__getitem__, part))), not corrected or corrected.isdisjoint(part)) for part in found]
+        known, disputed = self.known, self.disputed
+        return [(list(chain.from_iterable(map(known.__getitem__, part))), not disputed or disputed.isdisjoint(part)) for part in found]
 
     def count(self, texts: list[str]) -> list[int]:
         """Number of pieces of each text; words not met before are counted by the library, all at once."""
@@ -154,9 +152,9 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``ids``, ``decoded`` text and ``matches_library``.
 
     A null text counts as empty and has no ids.  The sentencepiece library encodes
-    every distinct word too, and a text that does not decode to itself is encoded
-    whole by the library.  Where the library differs, the row has its ids and
-    ``matches_library`` is false.  Other columns are ignored.
+    every distinct word too, as a check: where it differs, ``matches_library`` is false.
+    A text that does not decode to itself is encoded whole by the library, and has its ids.
+    Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``payload``) as archives under ``folder``; returns their paths.
 
     Of pages with equal payloads of 1,000 bytes or more, the one with the largest id is stored
-    and the others refer to it.  A null payload counts as empty, a null url as none.  Each task writes files of its own, and only files of tasks that
+    and the others refer to it.  A null payload counts as empty, a null url as none.  Every row gets a record, repeated rows too.  Each task writes files of its own, and only files of tasks that
     succeeded are in the result, so a task that is run again leaves no double records.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -65,8 +65,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     pages = pages.withColumn("digest", F.sha1("payload")).withColumn("length", F.length("payload"))
     shared = (pages.where(F.col("length") >= MIN_REVISIT_BYTES).groupBy("digest", "length").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "length", F.col("first").cast("string").alias("first")))
-    repeats = pages.select("page_id", "digest", "length").join(shared, ["digest", "length"]).where("cast(page_id as string) != first").select("page_id", "first")
-    known = pages.join(repeats, "page_id", "left").select("id", "url", "first", "digest", "length", F.when(F.col("first").isNull(), F.col("payload")).alias("payload"))
+    repeats = pages.select("page_id", "digest", "length").join(shared, ["digest", "length"]).where("cast(page_id as string) != first").distinct()
+    known = pages.join(repeats, ["page_id", "digest", "length"], "left").select("id", "url", "first", "digest", "length", F.when(F.col("first").isNull(), F.col("payload")).alias("payload"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _opened(folder)
@@ -139,6 +139,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     ``payload_digest`` is a hex SHA-1.  ``payload_bytes`` is the length of the full payload, also for a revisit, whose
     ``payload`` is null.  ``valid`` is false where a digest in the header does not fit the content.  A damaged frame raises an error.
+    ``archives`` must be a written table, as it is read twice.
     """
     names = [f.split()[0] for f in RECORD.split(", ")]
 
@@ -159,7 +160,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield give(rows)
 
-    return archives.select("archive").repartition("archive").mapInArrow(run, RECORD)
+    paths = archives.select("archive")
+    return paths.repartition(max(1, paths.count())).mapInArrow(run, RECORD)  # with a count of its own, or Spark merges the few paths into one task
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

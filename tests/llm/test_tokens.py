@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from civicframe.llm.packing import best_fit, packed
-from civicframe.llm.pieces import encode_texts, encoder, piece_model
+from civicframe.llm.pieces import PieceEncoder, encode_texts, encoder, piece_model
 from civicframe.llm.token_counts import CountedText, byte_ranks, edited_counts, tokens
 
 ODD = ["", " ", "  a  b ", "a\n\nb", "\t", "a▁b", "\x00é", "▁", "a▁ b", "\n", " \n x", "漢字 ☃😀 x", "        x", "<s> </s> <unk> <0x0A>", "\r\n a", "word " * 500, "é" * 300]
@@ -26,6 +26,13 @@ def test_pieces_equal_the_library(spark):
     assert encode_texts(docs.limit(0), piece_model()).count() == 0
 
 
+def test_a_fault_in_the_agenda_shows_in_the_result(monkeypatch):
+    own = PieceEncoder(piece_model())
+    monkeypatch.setattr(own, "_merged_short", list)  # no symbols are merged
+    (ids, same), = own.encode(["school budget"])
+    assert not same and ids != own.library.encode("school budget") and own.decode(ids) == "school budget"
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert best_fit([6, 5, 4, 3], [("a",), ("b",), ("b",), ("a",)], 10) == [0, 1, 0, 1]
     assert best_fit([5, 5], [("a",), ("a",)], 10) == [0, 1]

@@ -6,6 +6,7 @@ import hashlib
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from civicframe.llm.fingerprints import compared_versions
 from civicframe.llm.warc import read_archives, read_records, write_archives
@@ -44,6 +45,16 @@ def test_archives_round_trip(spark, tmp_folder):
     assert write_archives(pages.limit(0), tmp_folder).count() == 0
 
 
+def test_repeated_pages_get_one_record_each_and_archives_are_read_apart(spark, tmp_folder):
+    big = b"<p>page</p>" * 200
+    pages = spark.createDataFrame([(1, "a", big), (1, "a", big), (7, "b", big), (7, "c", b"other" * 300)], "page_id long, url string, payload binary").repartition(4)
+    archives = spark.createDataFrame(write_archives(pages, tmp_folder).toPandas())
+    found = sorted((r.record_id.rsplit(":")[-1], r.record_type, r.refers_to or "") for r in read_archives(archives).collect())
+    assert found == [("1", "revisit", "urn:page:7")] * 2 + [("7", "response", "")] * 2
+    many = archives.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    assert read_archives(many).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_damaged_archives_are_reported(spark, tmp_folder):
     pages = spark.createDataFrame([(1, "http://a", b"x" * 5000)], "page_id long, url string, payload binary")
     path, = (r.archive for r in write_archives(pages, tmp_folder).collect())
