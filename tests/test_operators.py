@@ -14,7 +14,7 @@ from civicframe.operators.columns import (
 )
 from civicframe.operators.impute import composition_shares, impute_residual, subgroup_rate
 from civicframe.operators.reshape import split_rows, to_long, to_wide, to_wide_compound
-from civicframe.operators.windows import number_within, rank_by, share_of_group, with_group_distinct
+from civicframe.operators.windows import number_sorted, number_within, rank_by, share_of_group, with_group_distinct
 from civicframe.plans.survey import Codebook
 
 
@@ -150,3 +150,18 @@ def test_group_values_match_windows_with_null_keys(spark):
     assert shares[100] == 0.25 and shares[102] is None and shares[103] == 0.5
     distinct = {r["pos"]: r["nd"] for r in with_group_distinct(df, ["g"], "s", "nd").collect()}
     assert distinct[100] == 2 and distinct[102] == 2 and distinct[0] == 5
+
+
+def test_sorted_rows_are_numbered_without_gaps(spark, tmp_folder):
+    # nine of ten rows have the same score, and some have none
+    rows = [(k, 5 if k % 10 else k % 7 or None) for k in range(3000)]
+    df = spark.createDataFrame(rows, "id long, score int").repartition(7, "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that few rows have several ranges too
+    try:
+        out = number_sorted(df, [F.desc_nulls_last("score"), F.col("id")], f"{tmp_folder}/sorted")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert [(r.id, r.score, r.n) for r in out.orderBy("n").collect()] == [(*r, n) for n, r in enumerate(expected, 1)]
+    parts = spark.read.parquet(f"{tmp_folder}/sorted").groupBy("_range").count().collect()
+    assert len(parts) > 1 and max(r["count"] for r in parts) < 0.6 * len(rows)
