@@ -29,14 +29,16 @@ def nearest_names(names: DataFrame, known: DataFrame, by: str, name: str, most:
 
     Returns ``by``, ``name``, ``known_name`` and ``distance``.  Equal names are
     joined directly.  Only names without an equal go through the index of
-    deletions, and only pairs with a deletion in common are compared.
+    deletions, and only pairs with a deletion in common are compared.  That
+    index has hundreds of rows for each name, so it is always shuffled: Spark
+    judges it by the size of the names and would send it whole to every task.
     """
     left, right = (df.select(by, name).where(f"{name} is not null").distinct() for df in (names, known))
     equal = left.join(right, [by, name]).select(by, name, F.col(name).alias("known_name"), F.lit(0).alias("distance"))
     if not most:
         return equal
     index = lambda df, text: df.select(by, F.col(name).alias(text), F.explode(deletions(F.col(name), most)).alias("_part"))
-    pairs = index(left.join(right, [by, name], "left_anti"), "_name").join(index(right, "known_name"), [by, "_part"]).select(by, "_name", "known_name").distinct()
+    pairs = index(left.join(right, [by, name], "left_anti"), "_name").join(index(right, "known_name").hint("merge"), [by, "_part"]).select(by, "_name", "known_name").distinct()
     close = pairs.withColumn("distance", F.levenshtein("_name", "known_name", most)).where("distance >= 0")
     nearest = close.groupBy(by, "_name").agg(F.min("distance").alias("_nearest"))
     close = close.join(nearest, [by, "_name"]).where("distance = _nearest").select(by, F.col("_name").alias(name), "known_name", "distance")

@@ -41,3 +41,10 @@ def test_plain_names(spark):
     got = [r[0] for r in frame.orderBy("k").select(plain_name("name", words)).collect()]
     assert got == ["saint andre s regional school district"] * 3 + [None] * 3 + ["school district", "øster 12"]
     assert frame.where("k = 6").select(plain_name(F.col("name"))).first()[0] == "sd"
+
+
+def test_the_index_of_deletions_is_not_sent_whole_to_every_task(spark, capsys):
+    names, known = (spark.createDataFrame([("x", n)], "state string, name string") for n in ("north", "nroth"))
+    nearest_names(names, known, by="state", name="name").explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line and "_part#" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
