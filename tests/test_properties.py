@@ -122,3 +122,11 @@ def test_staged_kinds_equal_cleaning_each_kind_alone(spark, tmp_folder, folder):
         assert staged[k].columns == alone.columns
         assert staged[k].exceptAll(alone).count() == 0
         assert alone.exceptAll(staged[k]).count() == 0
+
+
+def test_report_lines_are_shuffled_once(spark, root_small, capsys):
+    reports.report_data_lines(read_table(spark, root_small, "report_lines")).explain()
+    plan = capsys.readouterr().out
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(file_name#" in line]
+    # the lines themselves, and two shuffles of line numbers: per bucket and width, then per file
+    assert len(shuffled) == 3 and "SortMergeJoin" not in plan
