@@ -2,7 +2,7 @@
 
 Value labels are not applied: answers stay the numeric codes the rest of the
 library works with.  ``binaryFile`` loads the files and ``mapInPandas``
-decodes each one on an executor with ``pandas.read_stata``; the output
+decodes each one on an executor with ``pandas.read_stata``, some rows at a time; the output
 schema is fixed by the caller, so every file lands in one table.
 """
 
@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from civicframe.sources._ship import ship_modules
 
+#: Rows of a file that are decoded at once.
+CHUNK_ROWS = 10_000
+
 
 def _convert(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
     out = {}
@@ -37,18 +40,23 @@ def _convert(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
-def scan_stata(spark: SparkSession, paths, schema: T.StructType, glob: str = "*.dta") -> DataFrame:
-    """Read every ``.dta`` file under ``paths`` into ``schema`` plus ``_file``."""
+def scan_stata(spark: SparkSession, paths, schema: T.StructType, glob: str = "*.dta",
+               chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Read every ``.dta`` file under ``paths`` into ``schema`` plus ``_file``.
+
+    A task holds the bytes of its files, but only ``chunk_rows`` decoded rows at a time.
+    """
     out_schema = T.StructType(list(schema.fields) + [T.StructField("_file", T.StringType())])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                frame = pd.read_stata(io.BytesIO(bytes(content)), convert_categoricals=False,
-                                      convert_missing=False, preserve_dtypes=True)
-                conv = _convert(frame, schema)
-                conv["_file"] = path
-                yield conv
+                with pd.read_stata(io.BytesIO(content), convert_categoricals=False, convert_missing=False,
+                                   preserve_dtypes=True, chunksize=chunk_rows) as frames:
+                    for frame in frames:
+                        conv = _convert(frame, schema)
+                        conv["_file"] = path
+                        yield conv
 
     ship_modules("civicframe.sources.stata")
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths)

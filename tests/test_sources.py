@@ -8,6 +8,7 @@ import random
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicframe.operators.columns import promote_headers
 from civicframe.plans.districts import language_lines_frame
@@ -128,3 +129,10 @@ def test_each_damaged_extract_line_has_a_reason(spark):
         (1, "no header", None, None, None, None), (3, "ok", "Harbor City", "CT", 1200, 12.5), (5, "ok", "Quarry", "NH", None, None), (6, "number", None, None, None, None),
         (7, "fields", None, None, None, None), (8, "number", None, None, None, None), (10, "ok", "Birch", "ME", 30, None)]
     assert got[1].line == "2|Harbor City, CT|1200|12.5\r"
+
+
+def test_stata_files_are_decoded_some_rows_at_a_time(spark, tmp_folder):
+    pd.DataFrame({"respondent_id": [float(k) for k in range(10)], "state": ["CT"] * 10}).to_stata(f"{tmp_folder}/part.dta", write_index=False)
+    schema = StructType().add("respondent_id", "long").add("state", "string").add("part", "integer")
+    found = scan_stata(spark, tmp_folder, schema, chunk_rows=3)
+    assert sorted((r.respondent_id, r.state, r.part) for r in found.collect()) == [(k, "CT", None) for k in range(10)]
