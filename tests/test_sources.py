@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import random
 
 import pandas as pd
@@ -131,6 +132,17 @@ def test_each_damaged_extract_line_has_a_reason(spark):
     assert got[1].line == "2|Harbor City, CT|1200|12.5\r"
 
 
+def test_compressed_workbooks_are_shuffled_as_plain_texts(spark, tmp_folder, capsys):
+    book = '<?xml version="1.0"?><Workbook><Worksheet><Table><Row><Cell><Data>a</Data></Cell></Row><Row Index="3"><Cell Index="2"><Data>b</Data></Cell></Row></Table></Worksheet></Workbook>'
+    with gzip.open(f"{tmp_folder}/book.xml.gz", "wt") as f:
+        f.write(book)
+    found = scan_workbooks(spark, tmp_folder)
+    assert [(r.line_no, r.cells) for r in found.orderBy("line_no").collect()] == [(1, ["a"]), (3, [None, "b"])]
+    found.explain()
+    after_shuffle = capsys.readouterr().out.split("Exchange")[0]
+    assert "Window" in after_shuffle and "sheet_cells" not in after_shuffle
+
+
 def test_stata_files_are_decoded_some_rows_at_a_time(spark, tmp_folder):
     pd.DataFrame({"respondent_id": [float(k) for k in range(10)], "state": ["CT"] * 10}).to_stata(f"{tmp_folder}/part.dta", write_index=False)
     schema = StructType().add("respondent_id", "long").add("state", "string").add("part", "integer")
