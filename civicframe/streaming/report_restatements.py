@@ -87,7 +87,7 @@ def load_deliveries(lines: DataFrame, batch: int, root: str) -> None:
     if not begun.isEmpty():
         kept = _read(spark, root, "lines", batch - 1)
         arrived = arrived.unionByName(kept.join(begun, same(kept, begun), "left_semi"))
-    _write(delivery_totals(arrived.dropDuplicates(["file_name", "delivered_at", "line_no"])), root, "totals", batch)
+    _write(delivery_totals(arrived), root, "totals", batch)  # the cleaner drops lines that came twice
 
     slices = new.select(F.col("kind").alias("_kind"), F.col("year_start").alias("_year")).distinct()
     of_slices = lambda df: df.join(slices, F.equal_null("kind", "_kind") & F.equal_null("year_start", "_year"), "left_semi")
