@@ -11,12 +11,14 @@ in what a shingle is.
 3. Comparisons are exact, on the full shingle sets.  They are dealt out by hub
    and a salt, so one hub with very many members spreads over many tasks.
 4. Union-find joins the linked texts.  Buckets whose members are still in more
-   than one component try another hub.  What then stays divided compares every
-   pair of members from different components if the bucket is small.  In a large
-   one, most members share a long passage without being near.  There, texts are
-   compared only if they share one of the few shingles that each puts first when
-   shingles of the hub come last.  Near texts always do, so no link is lost.
-5. Two bits of each sketch coordinate travel with the ids, and pairs that they
+   than one component are looked at by shingle: each text puts its rarest
+   shingles first, and two near texts always have one of these leading shingles
+   in common.  Edited copies of one text lead with what is their own, so that
+   those too far apart to be near don't meet at all.
+5. Texts with a common leading shingle are first compared with the one among
+   them that has the fewest rarer shingles, mostly the text that the others were
+   made from.  Pairs that are in different components even then are all compared.
+6. Two bits of each sketch coordinate travel with the ids, and pairs that they
    show to be far apart are left out.
 """
 
@@ -38,10 +40,8 @@ from civicframe.llm.textarrays import char_shingles, mix, slices, word_shingles
 
 #: Members of one hub are compared in up to this many tasks.
 HUB_SALTS = 64
-#: Buckets that stay divided try so many hubs before all their open pairs are compared.
-HUB_TURNS = 2
-#: Buckets of up to this many members compare all their open pairs, larger ones those with a leading shingle in common.
-SMALL_BUCKET = 32
+#: Shingles are counted by hash in so many slots, one byte each.
+COUNT_SLOTS = 1 << 22
 #: Pairs are left out when their sketches differ by so many standard deviations more than those of a pair that is just near.
 FAR_DEVIATIONS = 4
 
@@ -128,65 +128,87 @@ def _beside_hubs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("hub", "member", "text", *(c for c in pairs.columns if c != "hub")))
 
 
-def _beside_hub_sets(batches: Iterator[pa.RecordBatch], like: Likeness) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, np.ndarray, np.ndarray, int]]]]:
-    """Per slice of a batch: its members' rows, shingles, which of these their hub has too, and how many the hub has."""
-    hub_set = None
-    for batch in batches:
-        member = batch.column(1).to_pylist()
-        for row, data, bounds in slices(batch.column(2)):
-            hashes, firsts = like.shingles(data, bounds)
-            found = []
-            for k in range(len(firsts) - 1):
-                own = hashes[firsts[k] : firsts[k + 1]]
-                if not member[row + k]:
-                    hub_set = own.copy()
-                elif len(own) and len(hub_set):
-                    at = np.minimum(np.searchsorted(hub_set, own), len(hub_set) - 1)
-                    common = hub_set[at] == own
-                    found.append((row + k, own, common, len(hub_set)))
-            yield batch, found
-
-
 def verified(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (``hub``, ``id``) whose shingle sets are near, compared in full."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in _beside_hub_sets(batches, like):
-            near = [row for row, own, common, size in found
-                    if 100 * (both := int(common.sum())) >= like.percent * (len(own) + size - both)]
-            yield batch.select(["hub", "id"]).take(pa.array(near, pa.int64()))
+        hub_set = np.zeros(0, np.uint64)
+        for batch in batches:
+            member = batch.column(1).to_pylist()
+            for row, data, bounds in slices(batch.column(2)):
+                hashes, firsts = like.shingles(data, bounds)
+                near = []
+                for k in range(len(firsts) - 1):
+                    own = hashes[firsts[k] : firsts[k + 1]]
+                    if not member[row + k]:
+                        hub_set = own.copy()
+                    elif len(own) and len(hub_set):
+                        at = np.minimum(np.searchsorted(hub_set, own), len(hub_set) - 1)
+                        both = int((hub_set[at] == own).sum())
+                        if 100 * both >= like.percent * (len(own) + len(hub_set) - both):
+                            near.append(row + k)
+                yield batch.select(["hub", "id"]).take(pa.array(near, pa.int64()))
 
     return _beside_hubs(pairs.select("hub", "id"), texts).mapInArrow(run, "hub long, id long")
 
 
-def leading_shingles(members: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """The shingles of which two near texts beside the same hub have one in common.
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes, 5) % np.uint64(COUNT_SLOTS)).astype(np.int64)
+
+
+def shingle_levels(texts: DataFrame, like: Likeness) -> np.ndarray:
+    """How common the shingles of each slot are: 0 for a slot with one shingle of one text, else more the more texts have them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            for _, data, bounds in slices(batch.column(0)):
+                np.add.at(counts, _slots(like.shingles(data, bounds)[0]), 1)
+        slot = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], ["slot", "n"])
+
+    counted = (texts.select("text").mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
+               .select("slot", F.least(F.lit(127), F.floor(4 * F.log2("n"))).cast("byte").alias("level")).toArrow())
+    levels = np.zeros(COUNT_SLOTS, np.int8)
+    levels[counted["slot"].to_numpy()] = counted["level"].to_numpy()
+    return levels
+
+
+def leading_shingles(texts: DataFrame, levels: np.ndarray, like: Likeness) -> DataFrame:
+    """The shingles of which two near texts have one in common: ``id``, ``n`` shingles in all, ``place`` and ``shingle``.
 
-    ``members`` has ``hub``, ``id`` and ``component``.  Each text's shingles are
-    ordered by whether the hub has them, and then by hash.  Near texts have so
-    much in common that the first shingle they share stands early in both: among
-    the rows returned for the larger text, and among those with ``early`` for
-    the smaller one.
+    Each text's shingles are ordered from rare to common.  Near texts have so
+    much in common that the first shingle they share stands early in both.
+    Shingles that no other text has take their places but are not returned.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in _beside_hub_sets(batches, like):
-            rows, sizes, counts, leading, early = [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-            for row, own, common, _ in found:
-                n = len(own)
-                count = n - -(-like.percent * n // 100) + 1
-                leading.append(np.concatenate([own[~common], own[common]])[:count])
-                early.append(np.arange(count) <= n - -(-2 * like.percent * n // (100 + like.percent)))
-                rows.append(row)
-                sizes.append(n)
-                counts.append(count)
-            at = np.repeat(np.array(rows, np.int64), counts)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(at)) for c in ("hub", "id", "component")), pa.array(np.repeat(np.array(sizes, np.int64), counts)),
-                 pa.array(np.concatenate(leading).view(np.int64)), pa.array(np.concatenate(early))],
-                ["hub", "id", "component", "n", "shingle", "early"])
-
-    return _beside_hubs(members, texts).mapInArrow(run, "hub long, id long, component long, n long, shingle long, early boolean")
+        for batch in batches:
+            for row, data, bounds in slices(batch.column(1)):
+                hashes, firsts = like.shingles(data, bounds)
+                n = np.diff(firsts)
+                owner = np.repeat(np.arange(len(n)), n)
+                level = levels[_slots(hashes)]
+                order = np.lexsort((hashes, level, owner))
+                place = np.arange(len(hashes)) - firsts[owner]
+                lead = (100 * place <= (100 - like.percent) * n[owner]) & (level[order] > 0)
+                own = owner[lead]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row + own)), pa.array(n[own]), pa.array(place[lead]), pa.array(hashes[order][lead].view(np.int64))],
+                    ["id", "n", "place", "shingle"])
+
+    return texts.select("id", "text").mapInArrow(run, "id long, n long, place long, shingle long")
+
+
+def pairs_with_centres(leads: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs (``id``, ``other``) of each text and the one that has the fewest rarer shingles than a leading one they share.
+
+    ``leads`` has the ``component`` of each text.
+    """
+    centre = F.min_by(F.struct("id", "component", "n"), F.struct(F.col("place") / F.col("n"), "id"))
+    centres = leads.groupBy("shingle").agg(centre.alias("c"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle", "c")
+    return (leads.join(centres, "shingle").where((F.col("component") != F.col("c.component")) & (100 * F.least("n", "c.n") >= like.percent * F.greatest("n", "c.n")))
+            .select("id", F.col("c.id").alias("other")))
 
 
 def pairs_with_common_lead(leads: DataFrame, like: Likeness) -> DataFrame:
@@ -195,14 +217,13 @@ def pairs_with_common_lead(leads: DataFrame, like: Likeness) -> DataFrame:
     Only texts outside a shingle's most frequent component look for partners, so
     that many copies of one text are not set against each other.
     """
-    key = ["hub", "shingle"]
-    main = (leads.groupBy(*key, "component").agg(F.count("*").alias("n")).groupBy(*key)
-            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1").select(*key, "main"))
-    a, b = leads.join(main, key).where("component != main").alias("a"), leads.alias("b")
-    smaller = F.struct("a.n", "a.id") < F.struct("b.n", "b.id")
-    return (a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
-                   & F.when(smaller, F.col("a.early")).otherwise(F.col("b.early"))
-                   & (100 * F.least("a.n", "b.n") >= like.percent * F.greatest("a.n", "b.n")))
+    main = (leads.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1").select("shingle", "main"))
+    a, b = leads.join(main, "shingle").where("component != main").alias("a"), leads.alias("b")
+    # Near texts share at least percent / (100 + percent) of their summed sizes, all of it from the first common shingle on.
+    shared = like.percent * (F.col("a.n") + F.col("b.n"))
+    room = [(100 + like.percent) * (F.col(f"{t}.n") - F.col(f"{t}.place")) >= shared for t in "ab"]
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & room[0] & room[1])
             .select("a.id", F.col("b.id").alias("other")))
 
 
@@ -217,39 +238,36 @@ def near_groups(items: DataFrame, like: Likeness, folder: str) -> DataFrame:
     """
     items = items.where("id is not null")
     found = saved(sketched(items, like), f"{folder}/sketches")
-    same = found.where("n_shingles > 0").groupBy("digest1", "digest2", "n_shingles").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    copies = saved(found.select("id", "digest1", "digest2", "n_shingles")
-                   .join(same.where("n > 1"), ["digest1", "digest2", "n_shingles"]).where("id != first").select("id", "first").distinct(), f"{folder}/copies")
-
-    keyed = found.join(copies, "id", "left_anti").select("id", *like.carried, F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    buckets = saved(keyed.join(shared, "key").distinct(), f"{folder}/buckets")
+    digest = ["digest1", "digest2", "n_shingles"]
+    same = saved(found.where("n_shingles > 0").groupBy(digest).agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), f"{folder}/same")
+    marked = likely_in(found, "digest1", same.select("digest1"))
+    copies = saved(marked.where("_likely").select("id", *digest).join(same, digest).where("id != first").select("id", "first").distinct(), f"{folder}/copies")
+
+    one = (marked.where("_likely").groupBy(digest).agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in [*like.marks, "keys"]))
+           .unionByName(marked.where("not _likely").drop("_likely")))
+    shared = saved(one.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), f"{folder}/shared")
+    keyed = likely_in(one.select("id", *like.carried, F.explode("keys").alias("key")), "key", shared)
+    buckets = saved(keyed.where("_likely").drop("_likely").join(shared, "key"), f"{folder}/buckets")
     wanted = buckets.select("id").distinct()
     texts = saved(likely_in(items.select("id", "text"), "id", wanted).where("_likely").drop("_likely").join(wanted, "id", "left_semi").dropDuplicates(["id"]), f"{folder}/texts")
 
     labels = copies.select("id", F.col("first").alias("component")).limit(0)
-    tested = None
-    for turn in range(HUB_TURNS + 1):
-        placed = buckets.join(labels, "id", "left").select("key", "id", *like.carried, F.coalesce("component", "id").alias("component"))
-        hub = F.min_by(F.struct("id", "component", *like.carried), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
-        divided = (placed.groupBy("key").agg(hub.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-                   .where("low < high").select("key", "hub", "members"))
-        apart = placed.alias("a").join(divided.alias("h"), "key").where("a.component != h.hub.component")
-        pairs = apart.where(like.perhaps("a", "h.hub")).select("h.hub.id", F.col("a.id").alias("other"))
-        if turn == HUB_TURNS:
-            few = apart.where(F.col("members") <= SMALL_BUCKET).select("key", "a.id", "a.component", *(f"a.{m}" for m in like.carried))
-            few = (few.alias("a").join(placed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & like.perhaps("a", "b"))
-                   .select("a.id", F.col("b.id").alias("other")))
-            many = (placed.join(divided.where(F.col("members") > SMALL_BUCKET), "key").where("id != hub.id")
-                    .select(F.col("hub.id").alias("hub"), "id", "component").distinct())
-            leads = saved(leading_shingles(many, texts, like), f"{folder}/leads")
-            pairs = pairs.unionByName(few).unionByName(pairs_with_common_lead(leads, like))
+    tested = leads = None
+    for turn, partners in enumerate([None, pairs_with_centres, pairs_with_common_lead]):
+        if partners is None:
+            hubs = buckets.groupBy("key").agg(F.min_by(F.struct("id", *like.carried), "id").alias("hub"))
+            pairs = (buckets.alias("a").join(hubs.alias("h"), "key").where((F.col("a.id") != F.col("h.hub.id")) & like.perhaps("a", "h.hub"))
+                     .select("a.id", F.col("h.hub.id").alias("other")))
+        else:
+            if leads is None:
+                placed = buckets.select("key", "id").join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+                divided = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
+                open_ids = placed.join(divided, "key", "left_semi").select("id").distinct()
+                crowd = saved(texts.join(open_ids, "id", "left_semi"), f"{folder}/crowd")
+                leads = saved(leading_shingles(crowd, shingle_levels(crowd, like), like), f"{folder}/leads")
+            pairs = partners(leads.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), like)
         pairs = pairs.select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id")).distinct()
         pairs = saved(pairs if tested is None else pairs.join(tested, ["hub", "id"], "left_anti"), f"{folder}/pairs{turn}")
-        if pairs.isEmpty():
-            if turn < HUB_TURNS:
-                continue
-            break
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = saved(verified(pairs, texts, like), f"{folder}/near{turn}")
         if not links.isEmpty():

@@ -7,8 +7,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from civicframe.llm.near import Likeness
+from civicframe.llm.near import Likeness, near_groups
 from civicframe.llm.near_documents import near_duplicates, one_of_each_group
 from civicframe.llm.near_lines import without_repeated_lines
 from civicframe.llm.sketching import sketch
@@ -118,3 +119,24 @@ def test_many_texts_with_a_common_passage(spark):
     want = brute_force(rows)
     assert got == want
     assert 20 < len({c for _, c in want.values()}) < len(rows)
+
+
+def edited_copies(n):
+    """One text and copies of it that have more or fewer words changed, made up for the test."""
+    rng = random.Random(3)
+    text = [f"p{k}" for k in range(200)]
+    rows = [(n, " ".join(text))]
+    for i in range(n):
+        own = list(text)
+        for at in rng.sample(range(200), rng.randrange(1, 13)):
+            own[at] = f"x{rng.randrange(10**9)}"
+        rows.append((i, " ".join(own)))
+    return rows
+
+
+def test_edited_copies_of_one_text_are_not_all_compared(spark, tmp_path):
+    rows = edited_copies(400)
+    items = frame(spark, rows).select(F.col("doc_id").alias("id"), "text")
+    got = {r.id: (r.n_shingles, r.component) for r in near_groups(items, Likeness(size=4), str(tmp_path)).collect()}
+    assert got == brute_force(rows)
+    assert sum(spark.read.parquet(str(p)).count() for p in tmp_path.glob("pairs*")) < 10 * len(rows)
