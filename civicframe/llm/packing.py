@@ -44,8 +44,7 @@ def measured(docs: DataFrame, model: str) -> DataFrame:
                 place = np.arange(len(starts)) - np.repeat(firsts[:-1], np.diff(firsts))
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hash_spans(data, starts, ends) ^ mix(place.astype(np.uint64), 21)))])
                 cluster = (total[firsts[1:]] - total[firsts[:-1]]).view(np.int64)
-                texts = [t or "" for t in batch.column(2).slice(row, n).to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(own.count(texts), pa.int64()), pa.array(cluster)],
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(own.count(batch.column(2).slice(row, n)), pa.int64()), pa.array(cluster)],
                                                  ["doc_id", "source", "n_tokens", "cluster"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text")).mapInArrow(

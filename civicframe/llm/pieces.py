@@ -20,11 +20,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicframe.llm.textarrays import hash_spans, slices
 from civicframe.sources.tables import read_table
 
 MARK = "▁"
@@ -33,6 +36,8 @@ REMEMBERED_WORDS = 400_000
 #: Words of up to this many characters keep their agenda as a plain list.
 SHORT_WORD = 48
 NO_PIECE = float("inf")
+#: The table of counted parts has two to the power of this many slots.
+SIZE_SLOT_BITS = 21
 
 
 class PieceEncoder:
@@ -53,7 +58,9 @@ class PieceEncoder:
         #: Words that the library encodes in another way.
         self.disputed: set[str] = set()
         self.line_end = self.library.encode("\n")
-        self.sizes: dict[str, int] = {}
+        self.apart = self._never_joined()
+        #: Hash and number of pieces of a counted part of a text in each slot.
+        self.sized, self.sizes = np.zeros(1 << SIZE_SLOT_BITS, np.uint64), np.zeros(1 << SIZE_SLOT_BITS, np.int32)
 
     def word(self, word: str) -> list[int]:
         """Piece ids of one word, by merging adjacent symbols in the order of their score."""
@@ -119,19 +126,49 @@ class PieceEncoder:
         known, disputed = self.known, self.disputed
         return [(list(chain.from_iterable(map(known.__getitem__, part))), not disputed or disputed.isdisjoint(part)) for part in found]
 
-    def count(self, texts: list[str]) -> list[int]:
-        """Number of pieces of each text; words not met before are counted by the library, all at once."""
-        found = [self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        sizes = self.sizes
-        new = list({w for part in found for w in part if w not in sizes})
-        if len(sizes) + len(new) > REMEMBERED_WORDS:
-            sizes.clear()
-            new = list({w for part in found for w in part})
-        marked = [w for w in new if w[0] == MARK]  # the library puts a mark before every text
-        sizes.update(zip(marked, map(len, self.library.encode([w[1:].replace(MARK, " ") for w in marked], num_threads=1))))
-        sizes.update((w, len(self.word(w))) for w in new if w[0] != MARK)
-        sizes[MARK] = 1
-        return [sum(map(sizes.__getitem__, part)) for part in found]
+    def _never_joined(self) -> np.ndarray:
+        """For two bytes that follow each other, as one number: whether no piece holds both. Unsure for characters outside ASCII, unless a space or line feed follows or a line feed is before."""
+        apart = np.ones((256, 256), bool)
+        apart[128:] = apart[:, 128:] = False
+        apart[:, [ord(" "), ord("\n")]] = apart[ord("\n")] = True
+        for piece in self.ids:
+            data = np.frombuffer(piece.replace(MARK, " ").encode(), np.uint8)
+            apart[data[:-1], data[1:]] = False
+        return apart.reshape(-1)
+
+    def _part_sizes(self, words: list[str]) -> np.ndarray:
+        """Number of pieces of each part of a text that no piece reaches out of."""
+        alone = [w[1:] if w[0] == " " else "\n" + w for w in words]  # the library puts a mark before every text
+        extra = len(self.line_end)
+        return np.array([len(ids) or 1 if w[0] == " " else len(ids) - extra for w, ids in zip(words, self.library.encode(alone, num_threads=1))])
+
+    def count(self, texts: pa.Array | list[str]) -> list[int]:
+        """Number of pieces of each text.
+
+        Texts are cut wherever no piece can reach across, such as between a word
+        and a comma, so that few parts are new.  Parts are looked up by their
+        hash in a table with one place for each slot.  Those not found there are counted by
+        the library, all at once, and take the place of what was in their slots.
+        """
+        texts = pc.replace_substring(pc.fill_null(pa.array(texts, pa.string()), ""), MARK, " ")
+        out = []
+        for _, data, bounds in slices(pc.binary_join_element_wise(" ", texts, "")):
+            new = np.ones(len(data), bool)
+            new[1:] = self.apart[data[:-1].astype(np.uint16) << 8 | data[1:]]
+            new[bounds[:-1]] = True
+            starts = np.flatnonzero(new)
+            hashes = hash_spans(data, starts, np.append(starts[1:], len(data)))
+            slot = (hashes >> np.uint64(64 - SIZE_SLOT_BITS)).astype(np.int64)
+            sizes = self.sizes[slot]
+            missing = np.flatnonzero(self.sized[slot] != hashes)
+            if len(missing):
+                _, once, same = np.unique(hashes[missing], return_index=True, return_inverse=True)
+                cut = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+                sizes[missing] = self._part_sizes(cut.take(pa.array(missing[once])).to_pylist())[same]
+                self.sized[slot[missing]], self.sizes[slot[missing]] = hashes[missing], sizes[missing]
+            total = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)]
+            out += np.where(np.diff(bounds) > 1, np.diff(total), 0).tolist()  # an empty text has no mark
+        return out
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
+from civicframe.llm import pieces
 from civicframe.llm.packing import best_fit, packed
 from civicframe.llm.pieces import PieceEncoder, encode_texts, encoder, piece_model
 from civicframe.llm.token_counts import CountedText, byte_ranks, edited_counts, tokens
@@ -33,6 +36,15 @@ def test_a_fault_in_the_agenda_shows_in_the_result(monkeypatch):
     assert not same and ids != own.library.encode("school budget") and own.decode(ids) == "school budget"
 
 
+def test_counting_keeps_a_table_of_fixed_size(monkeypatch):
+    monkeypatch.setattr(pieces, "SIZE_SLOT_BITS", 3)  # so few slots that words push each other out
+    own = PieceEncoder(piece_model())
+    for texts in (ODD, ODD[::-1], [*ODD, "school budget, \n\n  reading▁ 12%,é:B2b"] * 2, []):
+        assert own.count(texts) == [len(own.library.encode(t)) for t in texts]
+    assert own.apart[ord("t") << 8 | ord(",")] and not own.apart[ord("t") << 8 | ord("h")]
+    assert len(own.sizes) == 8 and own.count(pa.array(["pupils", None])) == [len(own.library.encode("pupils")), 0]
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert best_fit([6, 5, 4, 3], [("a",), ("b",), ("b",), ("a",)], 10) == [0, 1, 0, 1]
     assert best_fit([5, 5], [("a",), ("a",)], 10) == [0, 1]
