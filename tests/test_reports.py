@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicframe.plans.assessments import proficiency_from_ranges_frame
-from civicframe.plans import survey
+from civicframe.plans import reports, survey
 from civicframe.sources.files import read_csv_result
 
 
@@ -31,3 +31,15 @@ def test_ties_of_ranged_proficiency_go_to_the_even_hundredth(spark):
     units = spark.createDataFrame([(1, 7), (2, 7)], "district_code long, parent_unit long")
     got = {(r.subject, r.band): (r.tested, r.proficient, r.pct_proficient) for r in proficiency_from_ranges_frame(scores, units).collect()}
     assert got == {("Math", "9_12"): (8.0, 5.0, 0.62), ("ELA", "3_8"): (10.0, 3.75, 0.38), ("Science", "3_8"): (16.0, 2.0, 0.12), ("Science", "9_12"): (None, None, None)}
+
+
+def test_more_lines_are_cleaned_by_more_tasks(spark, monkeypatch):
+    # Reports made up for this test: a header and 19 schools in each of ten files.
+    rows = [(f"grades_ct_2021_{f}.csv", n + 1, [f"D{n}" if n % 5 == 1 else "", str(f) if n % 5 == 1 else "", f"School {n}", str(n), str(n * f), "*"] if n else
+             ["District", "Code", "School", "School Code", "Grade 1", "Total"]) for f in range(10) for n in range(20)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, cells array<string>")
+    whole = reports.report_data_lines(lines)
+    monkeypatch.setattr(reports, "TASK_LINES", 10)
+    spread = reports.report_data_lines(lines, bucket_lines=8)
+    assert whole.rdd.getNumPartitions() == 1 and spread.rdd.getNumPartitions() == 20
+    assert whole.count() == 190 and spread.exceptAll(whole).isEmpty() and whole.exceptAll(spread).isEmpty()
