@@ -41,5 +41,5 @@ def test_more_lines_are_cleaned_by_more_tasks(spark, monkeypatch):
     whole = reports.report_data_lines(lines)
     monkeypatch.setattr(reports, "TASK_LINES", 10)
     spread = reports.report_data_lines(lines, bucket_lines=8)
-    assert whole.rdd.getNumPartitions() == 1 and spread.rdd.getNumPartitions() == 20
+    assert whole.rdd.getNumPartitions() == reports.LEAST_TASKS and spread.rdd.getNumPartitions() == 20
     assert whole.count() == 190 and spread.exceptAll(whole).isEmpty() and whole.exceptAll(spread).isEmpty()
