@@ -30,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicframe.llm.components import connected
@@ -175,7 +175,7 @@ def shingle_levels(texts: DataFrame, like: Likeness) -> np.ndarray:
 
 
 def leading_shingles(texts: DataFrame, levels: np.ndarray, like: Likeness) -> DataFrame:
-    """The shingles of which two near texts have one in common: ``id``, ``n`` shingles in all, ``place`` and ``shingle``.
+    """The shingles of which two near texts have one in common: ``id``, ``component``, ``n`` shingles in all, ``place`` and ``shingle``.
 
     Each text's shingles are ordered from rare to common.  Near texts have so
     much in common that the first shingle they share stands early in both.
@@ -194,10 +194,17 @@ def leading_shingles(texts: DataFrame, levels: np.ndarray, like: Likeness) -> Da
                 lead = (100 * place <= (100 - like.percent) * n[owner]) & (level[order] > 0)
                 own = owner[lead]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + own)), pa.array(n[own]), pa.array(place[lead]), pa.array(hashes[order][lead].view(np.int64))],
-                    ["id", "n", "place", "shingle"])
+                    [batch.column(0).take(pa.array(row + own)), batch.column(2).take(pa.array(row + own)), pa.array(n[own]), pa.array(place[lead]), pa.array(hashes[order][lead].view(np.int64))],
+                    ["id", "component", "n", "place", "shingle"])
 
-    return texts.select("id", "text").mapInArrow(run, "id long, n long, place long, shingle long")
+    return texts.select("id", "text", "component").mapInArrow(run, "id long, component long, n long, place long, shingle long")
+
+
+def leads_between(leads: DataFrame) -> DataFrame:
+    """The rows of those leading shingles that texts of more than one component have."""
+    of_shingle = Window.partitionBy("shingle")
+    return (leads.withColumns({"_low": F.min("component").over(of_shingle), "_high": F.max("component").over(of_shingle)})
+            .where("_low < _high").drop("_low", "_high"))
 
 
 def pairs_with_centres(leads: DataFrame, like: Likeness) -> DataFrame:
@@ -228,23 +235,28 @@ def pairs_with_common_lead(leads: DataFrame, like: Likeness) -> DataFrame:
 
 
 def near_groups(items: DataFrame, like: Likeness, folder: str) -> DataFrame:
-    """Group near-equal texts.
-
-    ``items`` has a long ``id`` and a ``text``, and is read twice.  Rows with the
-    same id must have the same text and count as one; rows with a null id are left out.
-    Returns ``id``, ``n_shingles`` and ``component``, the smallest id that can
-    be reached over near texts.  A null or empty text stays alone.  Tables in
-    between are written under ``folder``.
-    """
+    """Group near-equal texts: ``id``, ``n_shingles`` and ``component`` of every text, as ``near_members`` finds them."""
     items = items.where("id is not null")
     found = saved(sketched(items, like), f"{folder}/sketches")
+    return (found.select("id", "n_shingles").distinct().join(near_members(items, found, like, folder), "id", "left")
+            .select("id", "n_shingles", F.coalesce("component", "id").alias("component")))
+
+
+def near_members(items: DataFrame, found: DataFrame, like: Likeness, folder: str) -> DataFrame:
+    """The texts that are near another one: ``id`` and ``component``, the smallest id that can be reached over near texts.
+
+    ``items`` has a long ``id``, never null, and a ``text``; ``found`` is a written table of their sketches.
+    Rows with the same id must have the same text and count as one.  The smallest
+    id of a group has no row, and neither has a null or empty text, which stays alone.
+    Tables in between are written under ``folder``.
+    """
     digest = ["digest1", "digest2", "n_shingles"]
     same = saved(found.where("n_shingles > 0").groupBy(digest).agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), f"{folder}/same")
     marked = likely_in(found, "digest1", same.select("digest1"))
     copies = saved(marked.where("_likely").select("id", *digest).join(same, digest).where("id != first").select("id", "first").distinct(), f"{folder}/copies")
 
-    one = (marked.where("_likely").groupBy(digest).agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in [*like.marks, "keys"]))
-           .unionByName(marked.where("not _likely").drop("_likely")))
+    firsts = saved(marked.where("_likely").groupBy(digest).agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in [*like.marks, "keys"])), f"{folder}/firsts")
+    one = firsts.unionByName(marked.where("not _likely").drop("_likely"))
     shared = saved(one.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), f"{folder}/shared")
     keyed = likely_in(one.select("id", *like.carried, F.explode("keys").alias("key")), "key", shared)
     buckets = saved(keyed.where("_likely").drop("_likely").join(shared, "key"), f"{folder}/buckets")
@@ -262,10 +274,14 @@ def near_groups(items: DataFrame, like: Likeness, folder: str) -> DataFrame:
             if leads is None:
                 placed = buckets.select("key", "id").join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
                 divided = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-                open_ids = placed.join(divided, "key", "left_semi").select("id").distinct()
-                crowd = saved(texts.join(open_ids, "id", "left_semi"), f"{folder}/crowd")
-                leads = saved(leading_shingles(crowd, shingle_levels(crowd, like), like), f"{folder}/leads")
-            pairs = partners(leads.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), like)
+                open_ids = saved(placed.join(divided, "key", "left_semi").select("id", "component").distinct(), f"{folder}/open")
+                crowd = saved(likely_in(texts, "id", open_ids.select("id")).where("_likely").drop("_likely").join(open_ids, "id"), f"{folder}/crowd")
+                leads = saved(leads_between(leading_shingles(crowd, shingle_levels(crowd, like), like)), f"{folder}/leads")
+                texts = crowd.drop("component")
+                pairs = partners(leads, like)
+            else:
+                moved = crowd.select("id").join(labels, "id").withColumnRenamed("component", "now")
+                pairs = partners(leads.join(moved, "id", "left").withColumn("component", F.coalesce("now", "id")).drop("now"), like)
         pairs = pairs.select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id")).distinct()
         pairs = saved(pairs if tested is None else pairs.join(tested, ["hub", "id"], "left_anti"), f"{folder}/pairs{turn}")
         tested = pairs if tested is None else tested.unionByName(pairs)
@@ -274,5 +290,4 @@ def near_groups(items: DataFrame, like: Likeness, folder: str) -> DataFrame:
             labels = connected(links.unionByName(labels.select(F.col("component").alias("hub"), "id")), f"{folder}/union{turn}")
 
     first = copies.join(labels.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("component"))
-    return (found.select("id", "n_shingles").distinct().join(labels.unionByName(first), "id", "left")
-            .select("id", "n_shingles", F.coalesce("component", "id").alias("component")))
+    return labels.unionByName(first)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from civicframe.llm.near import Likeness, near_groups
+from civicframe.llm.near import Likeness, near_members, sketched
 from civicframe.llm.staging import likely_in, saved
 from civicframe.sources.tables import read_table, work_dir
 
@@ -28,7 +28,8 @@ def repeated_lines(docs: DataFrame, like: Likeness = LINE_LIKENESS) -> DataFrame
     folder = work_dir(docs.sparkSession, "near_lines")
     lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
              .where(~F.col("text").rlike(FORM)).withColumn("id", F.xxhash64("text")))
-    groups = near_groups(lines.select("id", "text"), like, folder).where("id != component").select("id", "component")
+    texts = lines.select("id", "text")
+    groups = near_members(texts, saved(sketched(texts, like), f"{folder}/sketches"), like, folder)
     placed = saved(lines.select("doc_id", "line_no", "id").join(groups, "id", "left")
                    .select("doc_id", "line_no", F.coalesce("component", "id").alias("component")), f"{folder}/lines")
     first = (placed.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

@@ -32,8 +32,11 @@ def sketch(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
             place = ((drawn >> np.uint64(40)) * np.uint64(size) >> np.uint64(24)).astype(np.int64)
         else:
             place = turn - size
-        value = mix(drawn, 0) >> np.uint64(8) | np.uint64(turn << 56)
-        np.minimum.at(out, owner * size + place, value)
+        at = owner * size + place
+        if turn:  # coordinates filled in an earlier round stay as they are
+            free = out[at] == _EMPTY
+            at, drawn = at[free], drawn[free]
+        np.minimum.at(out, at, mix(drawn, 0) >> np.uint64(8) | np.uint64(turn << 56))
         open_sets = (out.reshape(sets, size) == _EMPTY).any(axis=1)
         more = open_sets[owner]
         hashes, owner = hashes[more], owner[more]

@@ -28,12 +28,16 @@ def likely_in(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     it moves anything.  With very many keys the filter marks most rows true,
     which costs time and changes no result.
     """
+    within = lambda slot: slot.bitwiseAND(F.lit(_BITS - 1))
     slot = _slot(F.col(keys.columns[0]))
-    bits = keys.groupBy(F.floor(slot / _BITS).alias("_bitmap")).agg(
-        F.bitmap_construct_agg(F.pmod(slot, F.lit(_BITS))).alias("_bits"))
-    position = F.pmod(_slot(F.col(key)), F.lit(_BITS))
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    hit = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
-    return (df.withColumn("_bitmap", F.floor(_slot(F.col(key)) / _BITS))
-            .join(F.broadcast(bits), "_bitmap", "left")
-            .withColumn("_likely", F.coalesce(hit, F.lit(False))).drop("_bitmap", "_bits"))
+    bits = keys.groupBy(F.shiftright(slot, 15).alias("_bitmap")).agg(F.bitmap_construct_agg(within(slot)).alias("_bits"))
+    # Four bytes become one number here, once for each bitmap, so that a row's bit is found without working on bytes.
+    words = F.transform(F.sequence(F.lit(0), F.lit(_BITS // 32 - 1)), lambda k: F.conv(F.hex(F.substring("_bits", 4 * k + 1, F.lit(4))), 16, 10).cast("long"))
+    slot = _slot(F.col(key))
+    place = within(slot).cast("int")
+    # The first byte of a number is its highest one; within a byte, the first bit is the lowest one.
+    word, bit = F.get("_words", F.shiftright(place, 5)), place.bitwiseXOR(F.lit(24)).bitwiseAND(F.lit(31))
+    hit = F.call_function("getbit", word, bit) == 1
+    return (df.withColumn("_bitmap", F.shiftright(slot, 15))
+            .join(F.broadcast(bits.select("_bitmap", words.alias("_words"))), "_bitmap", "left")
+            .withColumn("_likely", F.coalesce(hit, F.lit(False))).drop("_bitmap", "_words"))

@@ -12,8 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+#: Texts are worked on in slices of about this many bytes, whose arrays fit in a processor's cache; a longer text is a slice of its own.
+SLICE_BYTES = 1 << 17
+#: Powers of the hash base are kept for texts of up to four times this many bytes.
+_POWERS = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -29,10 +31,10 @@ def _power(n: int, inverse: bool = False) -> np.ndarray:
     """Powers 0 to n-1 of the hash base, or of its inverse, modulo 2**64."""
     have = _powers[inverse]
     if len(have) < n:
-        have = np.full(max(n, SLICE_BYTES), _INVERSE if inverse else _BASE, np.uint64)
+        have = np.full(max(n, _POWERS), _INVERSE if inverse else _BASE, np.uint64)
         have[0] = 1
         have = np.multiply.accumulate(have)
-        if len(have) <= 4 * SLICE_BYTES:
+        if len(have) <= 4 * _POWERS:
             _powers[inverse] = have
     return have[:n]
 
@@ -40,9 +42,12 @@ def _power(n: int, inverse: bool = False) -> np.ndarray:
 def mix(h: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     h = h + np.uint64((seed * 0xD1B54A32D192ED03 + 0x9E3779B97F4A7C15) % (1 << 64))
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h ^= h >> np.uint64(30)
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
 
 
 def lower(data: np.ndarray) -> np.ndarray:
@@ -80,7 +85,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of each span of bytes, from one running sum over all of them."""
     sums = _sums(data)
     value = (sums[ends] - sums[starts]) * _power(len(data) + 1, True)[starts]
-    return mix(value ^ mix((ends - starts).astype(np.uint64), 1))
+    lengths = ends - starts
+    return mix(value ^ mix(np.arange(lengths.max(initial=0) + 1, dtype=np.uint64), 1)[lengths])
 
 
 def words(data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

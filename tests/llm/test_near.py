@@ -13,6 +13,7 @@ from civicframe.llm.near import Likeness, near_groups
 from civicframe.llm.near_documents import near_duplicates, one_of_each_group
 from civicframe.llm.near_lines import without_repeated_lines
 from civicframe.llm.sketching import sketch
+from civicframe.llm.staging import likely_in
 from civicframe.llm.textarrays import char_shingles, slices, word_shingles
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, key string, component string"
@@ -140,3 +141,19 @@ def test_edited_copies_of_one_text_are_not_all_compared(spark, tmp_path):
     got = {r.id: (r.n_shingles, r.component) for r in near_groups(items, Likeness(size=4), str(tmp_path)).collect()}
     assert got == brute_force(rows)
     assert sum(spark.read.parquet(str(p)).count() for p in tmp_path.glob("pairs*")) < 10 * len(rows)
+
+
+def test_shingles_within_one_group_are_not_kept(spark, tmp_path):
+    """Only shingles that texts of different groups have can still link them."""
+    items = frame(spark, edited_copies(100)).select(F.col("doc_id").alias("id"), "text")
+    near_groups(items, Likeness(size=4), str(tmp_path)).collect()
+    leads = spark.read.parquet(str(tmp_path / "leads"))
+    assert leads.count() > 0
+    assert leads.groupBy("shingle").agg(F.count_distinct("component").alias("n")).where("n < 2").count() == 0
+
+
+def test_filter_marks_every_key_it_was_built_from(spark):
+    keys = spark.range(0, 300000, 3).withColumnRenamed("id", "key")
+    marked = likely_in(spark.range(300000), "id", keys).groupBy((F.col("id") % 3 == 0).alias("known")).agg(F.sum(F.col("_likely").cast("int")).alias("n"))
+    found = {r.known: r.n for r in marked.collect()}
+    assert found[True] == 100000 and found[False] < 2000
