@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -148,3 +149,15 @@ def test_stata_files_are_decoded_some_rows_at_a_time(spark, tmp_folder):
     schema = StructType().add("respondent_id", "long").add("state", "string").add("part", "integer")
     found = scan_stata(spark, tmp_folder, schema, chunk_rows=3)
     assert sorted((r.respondent_id, r.state, r.part) for r in found.collect()) == [(k, "CT", None) for k in range(10)]
+
+
+def test_only_records_cut_by_a_piece_end_are_moved_again(spark, tmp_folder):
+    long_cell = "\n".join(f"line {k}" for k in range(10))
+    with open(f"{tmp_folder}/notes.csv", "w", newline="") as f:
+        f.write(f'a,b\n1,"{long_cell}"\n2,"x\ny"\n3,z\n4,\n')
+    records = scan_records(spark, tmp_folder, piece_lines=3)
+    assert [r.cells for r in records.orderBy("line_no").collect()] == [["a", "b"], ["1", long_cell], ["2", "x\ny"], ["3", "z"], ["4", ""]]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    by_record = [line for line in plan.splitlines() if re.search(r"Aggregate \[path#\d+, line_no#\d+L?\]", line)]
+    below = re.search(r"\+- (\w+) \[(.*?)\]", plan.split(by_record[0])[1])
+    assert below[1] == "Aggregate" and "piece#" in below[2]
